@@ -22,25 +22,25 @@ TIME_COLUMNS = ["start_time", "hour", "day", "week", "month", "year", "weekday"]
 FEED_ORDER = ["src_file", "src_line"]
 
 
-def _artist_rows(song_feed: DataFrame) -> DataFrame:
+def _artist_rows(song_feed: DataFrame, with_order: bool = False) -> DataFrame:
     return song_feed.select(
         "artist_id",
         F.col("artist_name").alias("name"),
         F.col("artist_location").alias("location"),
         F.col("artist_latitude").alias("latitude"),
         F.col("artist_longitude").alias("longitude"),
-        *FEED_ORDER,
+        *(FEED_ORDER if with_order else []),
     )
 
 
-def _user_rows(play_rows: DataFrame) -> DataFrame:
+def _user_rows(play_rows: DataFrame, with_order: bool = False) -> DataFrame:
     return play_rows.select(
         "user_id",
         F.col("firstName").alias("first_name"),
         F.col("lastName").alias("last_name"),
         "gender",
         "level",
-        *LOG_ORDER,
+        *(LOG_ORDER if with_order else []),
     )
 
 
@@ -72,7 +72,7 @@ def artists_distinct(song_feed: DataFrame, keep_null_ids: bool = False) -> DataF
 
 def artists_first(song_feed: DataFrame) -> DataFrame:
     """One row per artist id: the first record delivered, nulls copied as they are."""
-    rows = _artist_rows(song_feed).where(F.col("artist_id").isNotNull())
+    rows = _artist_rows(song_feed, with_order=True).where(F.col("artist_id").isNotNull())
     return first_by(rows, ["artist_id"], FEED_ORDER, ARTIST_COLUMNS[1:]).select(*ARTIST_COLUMNS)
 
 
@@ -87,7 +87,7 @@ def users_distinct(log: DataFrame, keep_null_ids: bool = False) -> DataFrame:
 
 def users_latest_level(log: DataFrame) -> DataFrame:
     """One row per user: names and gender from the first play, level from the last, in log order."""
-    rows = _user_rows(known_user_plays(log))
+    rows = _user_rows(known_user_plays(log), with_order=True)
     return first_and_last(
         rows, ["user_id"], LOG_ORDER, first=["first_name", "last_name", "gender"], last=["level"]
     ).select(*USER_COLUMNS)

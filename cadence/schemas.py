@@ -108,6 +108,12 @@ USER_ROSTER = struct(
     ("level", S),
     ("loaded_at", TS),
 )
+# The users table as stored by merges: roster columns without the load time.
+USER_ROSTER_STORED = struct(
+    ("user_id", L), ("first_name", S), ("last_name", S), ("gender", S), ("level", S)
+)
+# Source files already appended to the fact.
+LOADED_FILES = struct(("src_file", S), ("loaded_at", TS))
 KNOWN_SONGS = struct(
     ("song_id", S), ("title", S), ("artist_id", S), ("year", I), ("duration", D)
 )
