@@ -41,6 +41,11 @@ class TableSpec:
     sort_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
     not_null: tuple[str, ...] = field(default=())
+    # Shuffle rows on the partition columns before writing, so each partition
+    # folder gets one file instead of one per writing task. Worth it for
+    # many small partitions (a dimension by artist), not for a large fact
+    # with few partitions, whose writing tasks already hold one time range.
+    cluster_on_write: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -118,6 +123,10 @@ class Warehouse:
             rows.write.insertInto(self.qualified(spec.name), overwrite=True)
             return self.read(spec.name)
         path = self._new_version(spec.name)
+        if spec.partition_by and spec.cluster_on_write:
+            # A fixed count keeps adaptive execution from folding all folders into one task.
+            n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            rows = rows.repartition(n, *spec.partition_by)
         writer = rows.write.mode("error")
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)

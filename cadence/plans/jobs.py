@@ -36,7 +36,9 @@ from cadence.plans.plays import plays
 log = logging.getLogger("cadence")
 
 # Data-lake layout: songs by release year and artist, time and songplays by year and month.
-LAKE_SONGS = TableSpec("songs", schemas.SONGS, partition_by=("year", "artist_id"), key=("song_id",))
+LAKE_SONGS = TableSpec(
+    "songs", schemas.SONGS, partition_by=("year", "artist_id"), key=("song_id",), cluster_on_write=True
+)
 LAKE_ARTISTS = TableSpec("artists", schemas.ARTISTS, key=("artist_id",))
 LAKE_USERS = TableSpec("users", schemas.USERS, key=("user_id",))
 LAKE_TIME = TableSpec("time", schemas.TIME_NAMED_WEEKDAY, partition_by=("year", "month"), key=("start_time",))
@@ -99,7 +101,7 @@ def report_failures(results: DataFrame, on_failure: str, name_cols: tuple[str, .
 
 def star_schema_batch_load(wh: Warehouse, log_feed: DataFrame, song_feed: DataFrame) -> DataFrame:
     """Write songs, artists, users, time and songplays as Parquet, replacing earlier output."""
-    wh.overwrite(LAKE_SONGS, dims.songs_distinct(song_feed).repartition("year", "artist_id"))
+    wh.overwrite(LAKE_SONGS, dims.songs_distinct(song_feed))
     wh.overwrite(LAKE_ARTISTS, dims.artists_distinct(song_feed))
     wh.overwrite(LAKE_USERS, dims.users_distinct(log_feed))
     wh.overwrite(LAKE_TIME, dims.time_dim(log_feed, "ms", "abbr"))

@@ -102,7 +102,7 @@ def unmatched_songs_top(spark: SparkSession, base_dir: str, k: int = 20) -> Data
 def songs_dim_distinct(spark: SparkSession, base_dir: str) -> DataFrame:
     (songs,) = _feeds(spark, base_dir, "song_feed")
     wh = _warehouse(spark, "songs_dim")
-    return wh.overwrite(jobs.LAKE_SONGS, dims.songs_distinct(songs).repartition("year", "artist_id"))
+    return wh.overwrite(jobs.LAKE_SONGS, dims.songs_distinct(songs))
 
 
 def songs_dim_first_wins(spark: SparkSession, base_dir: str) -> DataFrame:
