@@ -51,3 +51,14 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
+    if not os.path.isdir(path):
+        path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows tables next to the test data")
+    return path

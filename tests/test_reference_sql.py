@@ -26,8 +26,17 @@ def duck(base_dir: str):
 
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_reference_sql(spark, sf001, name):
-    result = getattr(runs, name)(spark, sf001)
-    cursor = duck(sf001).execute(SQL[name])
+    check(spark, sf001, name)
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+    check(spark, odd, name)
+
+
+def check(spark, base, name):
+    result = getattr(runs, name)(spark, base)
+    cursor = duck(base).execute(SQL[name])
     expected = cursor.fetchall()
     assert result.columns == [d[0] for d in cursor.description]
     assert_same_rows([tuple(r) for r in result.collect()], expected)
