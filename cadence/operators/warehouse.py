@@ -91,7 +91,19 @@ class Warehouse:
                 clause += " SORTED BY (" + ", ".join(f"`{c}`" for c in spec.sort_by) + ")"
             clauses.append(clause + f" INTO {spec.buckets} BUCKETS")
         clauses.append(f"LOCATION '{self._new_version(spec.name)}'")
-        self.spark.sql(" ".join(clauses))
+        if spec.partition_by:
+            # Partitions are found by listing the table folder rather than kept in the
+            # catalog: a version swap then needs no partition repair, and a table with
+            # thousands of small partitions is listed in one parallel pass on read.
+            key = "spark.sql.hive.manageFilesourcePartitions"
+            before = self.spark.conf.get(key, "true")
+            self.spark.conf.set(key, "false")
+            try:
+                self.spark.sql(" ".join(clauses))
+            finally:
+                self.spark.conf.set(key, before)
+        else:
+            self.spark.sql(" ".join(clauses))
 
     def drop(self, name: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
@@ -132,9 +144,6 @@ class Warehouse:
             writer = writer.partitionBy(*spec.partition_by)
         writer.parquet(path)
         self.spark.sql(f"ALTER TABLE {self.qualified(spec.name)} SET LOCATION '{path}'")
-        if spec.partition_by:
-            # The catalog tracks partitions; register those of the new version only.
-            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(spec.name)} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(f"{self.database}.{spec.name}")
         return self.read(spec.name)
 
