@@ -258,3 +258,56 @@ def user_level_history(log: DataFrame, chunk_ms: int = 60_000) -> DataFrame:
         epoch_ms_to_ts(nxt_ts).alias("valid_to"),
         (F.coalesce(nxt_pos, F.col("_user_rows") + 1) - F.col("_gpos")).cast("long").alias("events"),
     )
+
+
+def normalised_match_gain(log: DataFrame, song_feed: DataFrame, tolerance_seconds: float = 0.5) -> DataFrame:
+    """Per UTC day: plays, plays matched exactly, and plays matched after normalising.
+
+    The normalised match folds the spelling variants of artist names (case, a
+    featured-artist credit, "X, The", "&" for "and"), the case of titles, and
+    accepts a length within ``tolerance_seconds`` of the song's duration. The
+    difference between the two counts is what the exact join of the star
+    schema loses to dirty client data.
+    """
+    from cadence.functions.text import normalised_artist, normalised_title
+
+    counted = plays(log).groupBy(utc_date("ts").alias("play_date"), *PLAY_KEY).agg(F.count(F.lit(1)).alias("_n"))
+    exact = matched_keys(song_feed).withColumn("_exact", F.lit(True))
+    cond = (
+        (counted["song"] == exact["_m_title"])
+        & (counted["artist"] == exact["_m_artist"])
+        & (counted["length"] == exact["_m_duration"])
+    )
+    flagged = counted.join(exact, cond, "left").select("play_date", *PLAY_KEY, "_n", "_exact")
+    keys = flagged.select(*PLAY_KEY).distinct().select(
+        *PLAY_KEY, normalised_title(F.col("song")).alias("_nt"), normalised_artist(F.col("artist")).alias("_na")
+    )
+    songs = (
+        song_feed.where(F.col("title").isNotNull() & F.col("artist_name").isNotNull() & F.col("duration").isNotNull())
+        .select(
+            normalised_title(F.col("title")).alias("_st"),
+            normalised_artist(F.col("artist_name")).alias("_sa"),
+            F.col("duration").alias("_sd"),
+        )
+        .distinct()
+    )
+    near = keys.join(
+        songs,
+        (keys["_nt"] == songs["_st"]) & (keys["_na"] == songs["_sa"])
+        & (F.abs(keys["length"] - songs["_sd"]) < F.lit(tolerance_seconds)),
+    ).select(*PLAY_KEY).distinct().withColumn("_near", F.lit(True))
+    both = flagged.join(near, [flagged[c].eqNullSafe(near[c]) for c in PLAY_KEY], "left").select(
+        "play_date", "_n", "_exact", "_near"
+    )
+    daily = both.groupBy("play_date").agg(
+        F.sum("_n").alias("plays"),
+        F.coalesce(F.sum(F.when(F.col("_exact"), F.col("_n"))), F.lit(0)).alias("exact_matched"),
+        F.coalesce(F.sum(F.when(F.col("_exact") | F.col("_near"), F.col("_n"))), F.lit(0)).alias("normalised_matched"),
+    )
+    return daily.select(
+        "play_date",
+        F.col("plays").cast("long"),
+        F.col("exact_matched").cast("long"),
+        F.col("normalised_matched").cast("long"),
+        ((F.col("normalised_matched") - F.col("exact_matched")) / F.col("plays")).cast("double").alias("gain"),
+    )

@@ -474,3 +474,8 @@ def quality_check_suite(spark: SparkSession, base_dir: str, on_failure: str = "l
     t = _hourly_dims(spark, base_dir)
     results = quality.run_checks(spark, t, jobs.hourly_checks())
     return jobs.report_failures(results, on_failure)
+
+
+def normalised_match_gain(spark: SparkSession, base_dir: str) -> DataFrame:
+    log, songs = _feeds(spark, base_dir, "log_feed", "song_feed")
+    return analytics.normalised_match_gain(log, songs)
