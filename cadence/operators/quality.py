@@ -8,6 +8,7 @@ one failing check never hides the others.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+log = logging.getLogger("cadence")
+
+
 class QualityCheckError(RuntimeError):
     """Raised after all checks ran when at least one did not pass."""
 
@@ -68,14 +72,19 @@ def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame], checks: Seq
     return out.select("check_name", "actual", "expected", (F.col("actual") == F.col("expected")).alias("passed"))
 
 
-def raise_on_failure(results: DataFrame, name_col: str = "check_name", passed_col: str = "passed") -> DataFrame:
-    """Raise ``QualityCheckError`` naming every failed check; return the results otherwise.
+def report_failures(results: DataFrame, on_failure: str = "raise", name_cols: Sequence[str] = ("check_name",)) -> DataFrame:
+    """Act on failed checks after all ran: ``raise``, ``log`` an error, or ``ignore``.
 
-    Only the failed names (bounded by the number of checks) come to the driver.
+    Only the names of failed checks (bounded by the number of checks) come to
+    the driver.
     """
-    failed = [r[0] for r in results.where(~F.col(passed_col)).select(name_col).collect()]
+    if on_failure == "ignore":
+        return results
+    failed = ["/".join(str(v) for v in r) for r in results.where(~F.col("passed")).select(*name_cols).collect()]
     if failed:
-        raise QualityCheckError(failed)
+        if on_failure == "raise":
+            raise QualityCheckError(failed)
+        log.error("quality checks failed: %s", ", ".join(failed))
     return results
 
 

@@ -19,22 +19,18 @@ the written tables.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence import schemas
 from cadence.operators.ids import dense_id
 from cadence.operators.matching import match_fanout
-from cadence.operators.quality import Check, QualityCheckError, run_checks
+from cadence.operators.quality import Check, report_failures, run_checks
 from cadence.operators.warehouse import TableSpec, Warehouse
 from cadence.functions.time import epoch_ms_to_ts
 from cadence.plans import dims, facts, loads, lookups
 from cadence.plans.plays import plays
 
-log = logging.getLogger("cadence")
-
 # Data-lake layout: songs by release year and artist, time and songplays by year and month.
 LAKE_SONGS = TableSpec(
     "songs", schemas.SONGS, partition_by=("year", "artist_id"), key=("song_id",), cluster_on_write=True
@@ -81,21 +77,6 @@ def row_counts(wh: Warehouse, names: list[str], labels: list[str] | None = None)
     return out
 
 
-def report_failures(results: DataFrame, on_failure: str, name_cols: tuple[str, ...] = ("check_name",)) -> DataFrame:
-    """Act on failed checks after all ran: ``raise``, ``log`` an error, or ``ignore``."""
-    if on_failure == "ignore":
-        return results
-    failed = [
-        "/".join(str(v) for v in r)
-        for r in results.where(~F.col("passed")).select(*name_cols).collect()
-    ]
-    if failed:
-        if on_failure == "raise":
-            raise QualityCheckError(failed)
-        log.error("quality checks failed: %s", ", ".join(failed))
-    return results
-
-
 # Data lake ---------------------------------------------------------------------
 
 

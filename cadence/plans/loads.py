@@ -35,8 +35,8 @@ def rejected_lines(log_lines: DataFrame | None, event_csv_lines: DataFrame | Non
 
 
 def write_quarantine(rejects: DataFrame, path: str) -> DataFrame:
-    """Write rejected lines to ``path`` (replacing earlier contents) and return them as stored."""
-    rejects.write.mode("overwrite").parquet(path)
+    """Write rejected lines to the new folder ``path`` and return them as stored."""
+    rejects.write.mode("error").parquet(path)
     return rejects.sparkSession.read.parquet(path).select(*rejects.columns)
 
 
@@ -62,10 +62,10 @@ def curated_rows(parsed_csv: DataFrame, keep_source: bool = False) -> DataFrame:
 
 
 def write_curated_csv(curated: DataFrame, path: str) -> DataFrame:
-    """Write the curated feed as CSV with a header and every field quoted; return it read back."""
+    """Write the curated feed as CSV to the new folder ``path``, header and every field quoted; return it read back."""
     (
         curated.select(*CURATED_COLUMNS)
-        .write.mode("overwrite")
+        .write.mode("error")
         .options(header=True, quoteAll=True, **CSV_OPTIONS)
         .csv(path)
     )

@@ -432,7 +432,7 @@ def null_key_check(spark: SparkSession, base_dir: str, on_failure: str = "log")
         .unionByName(quality.null_counts(t["songs"], "songs", ["song_id"]))
         .unionByName(quality.null_counts(t["time"], "time", ["start_time"]))
     )
-    return jobs.report_failures(results, on_failure, ("table_name", "column_name"))
+    return quality.report_failures(results, on_failure, ("table_name", "column_name"))
 
 
 def key_uniqueness_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -473,7 +473,7 @@ def max_length_check(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_check_suite(spark: SparkSession, base_dir: str, on_failure: str = "log") -> DataFrame:
     t = _hourly_dims(spark, base_dir)
     results = quality.run_checks(spark, t, jobs.hourly_checks())
-    return jobs.report_failures(results, on_failure)
+    return quality.report_failures(results, on_failure)
 
 
 def normalised_match_gain(spark: SparkSession, base_dir: str) -> DataFrame:
