@@ -311,3 +311,70 @@ def normalised_match_gain(log: DataFrame, song_feed: DataFrame, tolerance_second
         F.col("normalised_matched").cast("long"),
         ((F.col("normalised_matched") - F.col("exact_matched")) / F.col("plays")).cast("double").alias("gain"),
     )
+
+
+def gap_sessions(log: DataFrame, gap_ms: int = 30 * 60 * 1000, chunk_ms: int = 3_600_000) -> DataFrame:
+    """Listening sessions cut by inactivity: a new session starts after ``gap_ms`` without events.
+
+    Works on all events of users with an id, in log order, whatever session
+    number the client sent. Like ``user_level_history`` it never orders a
+    user's whole history in one task: gaps are found inside (user, chunk)
+    groups, a per-chunk summary (last event time, row and play counts)
+    carries the previous event across chunk borders, and session sizes come
+    from the positions of consecutive session starts.
+    """
+    from cadence.functions.casts import user_id_int
+    from cadence.plans.plays import PLAY_PAGE
+
+    order = [F.col("ts"), F.col("src_file"), F.col("src_line")]
+    rows = (
+        log.withColumn("user_id", user_id_int("userId"))
+        .where(F.col("user_id").isNotNull())
+        .select(
+            "user_id", "ts", "src_file", "src_line",
+            (F.col("page") == F.lit(PLAY_PAGE)).cast("long").alias("_play"),
+            floor_div("ts", chunk_ms).alias("_chunk"),
+        )
+    )
+    in_chunk = Window.partitionBy("user_id", "_chunk").orderBy(*order)
+    local = rows.select(
+        "*",
+        F.row_number().over(in_chunk).alias("_pos"),
+        F.lag("ts").over(in_chunk).alias("_prev_ts"),
+        F.sum("_play").over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)).alias("_plays_before"),
+    )
+    chunks = rows.groupBy("user_id", "_chunk").agg(
+        F.max("ts").alias("_last_ts"), F.count(F.lit(1)).alias("_rows"), F.sum("_play").alias("_plays")
+    )
+    per_user = Window.partitionBy("user_id").orderBy("_chunk")
+    before = per_user.rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("user_id")
+    chunks = chunks.select(
+        "user_id",
+        "_chunk",
+        F.lag("_last_ts").over(per_user).alias("_prev_chunk_ts"),
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_row_off"),
+        F.coalesce(F.sum("_plays").over(before), F.lit(0)).alias("_play_off"),
+        F.sum("_rows").over(whole).alias("_user_rows"),
+        F.sum("_plays").over(whole).alias("_user_plays"),
+        F.max("_last_ts").over(whole).alias("_user_last_ts"),
+    )
+    prev = F.when(F.col("_pos") == 1, F.col("_prev_chunk_ts")).otherwise(F.col("_prev_ts"))
+    starts = (
+        local.join(chunks, ["user_id", "_chunk"])
+        .withColumn("_prev", prev)
+        .where(F.col("_prev").isNull() | ((F.col("ts") - F.col("_prev")) > F.lit(gap_ms)))
+        .select(
+            "user_id", "ts", "_prev", "_user_rows", "_user_plays", "_user_last_ts",
+            (F.col("_row_off") + F.col("_pos")).alias("_gpos"),
+            (F.col("_play_off") + F.coalesce(F.col("_plays_before"), F.lit(0))).alias("_gplays"),
+        )
+    )
+    nxt = Window.partitionBy("user_id").orderBy("_gpos")
+    return starts.select(
+        "user_id",
+        epoch_ms_to_ts("ts").alias("session_start"),
+        epoch_ms_to_ts(F.coalesce(F.lead("_prev").over(nxt), F.col("_user_last_ts"))).alias("session_end"),
+        (F.coalesce(F.lead("_gpos").over(nxt), F.col("_user_rows") + 1) - F.col("_gpos")).cast("long").alias("events"),
+        (F.coalesce(F.lead("_gplays").over(nxt), F.col("_user_plays")) - F.col("_gplays")).cast("long").alias("plays"),
+    )

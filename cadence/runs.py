@@ -479,3 +479,8 @@ def quality_check_suite(spark: SparkSession, base_dir: str, on_failure: str = "l
 def normalised_match_gain(spark: SparkSession, base_dir: str) -> DataFrame:
     log, songs = _feeds(spark, base_dir, "log_feed", "song_feed")
     return analytics.normalised_match_gain(log, songs)
+
+
+def gap_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    (log,) = _feeds(spark, base_dir, "log_feed")
+    return analytics.gap_sessions(log)
