@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.time import epoch_ms_to_ts, floor_div, utc_date, utc_hour, WEEKDAY_NAMES_FROM_MONDAY
 from cadence.operators.matching import matched_keys, song_keys
+from cadence.operators.timeline import with_next_start
 from cadence.plans.dims import artists_first, songs_first
 from cadence.plans.facts import song_candidates
 from cadence.plans.plays import known_user_plays, plays
@@ -246,17 +247,15 @@ def user_level_history(log: DataFrame, chunk_ms: int = 60_000) -> DataFrame:
     starts = (
         local.join(chunks, ["user_id", "_chunk"])
         .where(prev.isNull() | ~prev.eqNullSafe(F.col("level")))
-        .select("user_id", "level", "ts", "src_file", "src_line", (F.col("_offset") + F.col("_pos")).alias("_gpos"), "_user_rows")
+        .select("user_id", "_chunk", "level", "ts", (F.col("_offset") + F.col("_pos")).alias("_gpos"), "_user_rows")
     )
-    run_order = Window.partitionBy("user_id").orderBy("_gpos")
-    nxt_pos = F.lead("_gpos").over(run_order)
-    nxt_ts = F.lead("ts").over(run_order)
-    return starts.select(
+    linked = with_next_start(starts, "user_id", "_chunk", "_gpos", ["ts"])
+    return linked.select(
         "user_id",
         "level",
         epoch_ms_to_ts("ts").alias("valid_from"),
-        epoch_ms_to_ts(nxt_ts).alias("valid_to"),
-        (F.coalesce(nxt_pos, F.col("_user_rows") + 1) - F.col("_gpos")).cast("long").alias("events"),
+        epoch_ms_to_ts(F.col("_next_ts")).alias("valid_to"),
+        (F.coalesce(F.col("_next__gpos"), F.col("_user_rows") + 1) - F.col("_gpos")).cast("long").alias("events"),
     )
 
 
@@ -365,16 +364,17 @@ def gap_sessions(log: DataFrame, gap_ms: int = 30 * 60 * 1000, chunk_ms: int = 3
         .withColumn("_prev", prev)
         .where(F.col("_prev").isNull() | ((F.col("ts") - F.col("_prev")) > F.lit(gap_ms)))
         .select(
-            "user_id", "ts", "_prev", "_user_rows", "_user_plays", "_user_last_ts",
+            "user_id", "_chunk", "ts", "_prev", "_user_rows", "_user_plays", "_user_last_ts",
             (F.col("_row_off") + F.col("_pos")).alias("_gpos"),
             (F.col("_play_off") + F.coalesce(F.col("_plays_before"), F.lit(0))).alias("_gplays"),
         )
     )
-    nxt = Window.partitionBy("user_id").orderBy("_gpos")
-    return starts.select(
+    linked = with_next_start(starts, "user_id", "_chunk", "_gpos", ["_prev", "_gplays"])
+    last = F.col("_next__gpos").isNull()
+    return linked.select(
         "user_id",
         epoch_ms_to_ts("ts").alias("session_start"),
-        epoch_ms_to_ts(F.coalesce(F.lead("_prev").over(nxt), F.col("_user_last_ts"))).alias("session_end"),
-        (F.coalesce(F.lead("_gpos").over(nxt), F.col("_user_rows") + 1) - F.col("_gpos")).cast("long").alias("events"),
-        (F.coalesce(F.lead("_gplays").over(nxt), F.col("_user_plays")) - F.col("_gplays")).cast("long").alias("plays"),
+        epoch_ms_to_ts(F.when(last, F.col("_user_last_ts")).otherwise(F.col("_next__prev"))).alias("session_end"),
+        (F.coalesce(F.col("_next__gpos"), F.col("_user_rows") + 1) - F.col("_gpos")).cast("long").alias("events"),
+        (F.when(last, F.col("_user_plays")).otherwise(F.col("_next__gplays")) - F.col("_gplays")).cast("long").alias("plays"),
     )
