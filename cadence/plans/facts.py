@@ -65,7 +65,8 @@ def songplays_exact_match(log: DataFrame, song_feed: DataFrame) -> DataFrame:
 
 def songplays_ids_before_join(log: DataFrame, song_feed: DataFrame) -> DataFrame:
     """As ``songplays_exact_match`` with ids given per play, increasing with start time."""
-    numbered = ordered_id(plays(log), "songplay_id", ["ts"])
+    # File and line break ties in time, so many plays at one instant spread over several tasks.
+    numbered = ordered_id(plays(log), "songplay_id", LOG_ORDER)
     matched = match_fanout(numbered, song_feed)
     return _with_year_month(matched.select("songplay_id", *_fact_columns(matched, "ms")))
 
