@@ -8,6 +8,8 @@ checkpoint folder, so runs never interfere.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -305,21 +307,58 @@ def songs_insert_ignore_into_known(spark: SparkSession, base_dir: str) -> DataFr
 
 
 LOADED_FILES = TableSpec("loaded_files", schemas.LOADED_FILES, key=("src_file",))
-HASH_FACT = TableSpec("songplays", schemas.SONGPLAYS_HASH_ID)
+COMMITTED_LOADS = TableSpec("committed_loads", schemas.COMMITTED_LOADS, key=("load_id",))
+LOADED_FACT = TableSpec("songplays", schemas.SONGPLAYS_BY_LOAD, partition_by=("load_id",))
 
 
 def append_log_batch(wh: Warehouse, batch_log: DataFrame, song_feed: DataFrame) -> DataFrame:
-    """Append the fact rows of the batch's files not loaded before, then record those files."""
-    if not wh.exists("loaded_files"):
-        wh.create(LOADED_FILES)
-    if not wh.exists("songplays"):
-        wh.create(HASH_FACT)
-    fresh = merges.new_files(batch_log, wh.read("loaded_files")).cache()
+    """Append the fact rows of the batch's files not loaded before, record those files, return the fact.
+
+    A load writes its fact rows into a partition of its own, records its files
+    and then commits by adding one row for itself. Fact rows and file records
+    count only once their load is committed, so a load that stops part way is
+    never seen and its files are loaded again by the next run, never twice.
+    """
+    commit_load(wh, stage_load(wh, batch_log, song_feed))
+    return committed_fact(wh)
+
+
+def _ensure_load_tables(wh: Warehouse) -> None:
+    for spec in (LOADED_FILES, COMMITTED_LOADS, LOADED_FACT):
+        if not wh.exists(spec.name):
+            wh.create(spec)
+        wh.specs[spec.name] = spec
+
+
+def _committed(wh: Warehouse, table: str) -> DataFrame:
+    return wh.read(table).join(wh.read("committed_loads").select("load_id"), "load_id", "left_semi")
+
+
+def stage_load(wh: Warehouse, batch_log: DataFrame, song_feed: DataFrame) -> str:
+    """Write the fact rows and file records of the batch's new files under a new load id; return the id."""
+    _ensure_load_tables(wh)
+    load_id = uuid.uuid4().hex
+    # The new files are written to the shared folder, so both appends see the same
+    # set even when a task is recomputed after the file records changed.
+    files_path = f"{wh.root}/_loads/{load_id}"
+    merges.new_files(batch_log, _committed(wh, "loaded_files")).write.mode("error").parquet(files_path)
+    fresh = wh.spark.read.parquet(files_path)
     rows = merges.rows_of_files(batch_log, fresh)
-    wh.append(HASH_FACT, facts.songplays_whole_second(rows, song_feed))
-    wh.append(LOADED_FILES, fresh.select("src_file", F.current_timestamp().alias("loaded_at")))
-    fresh.unpersist()
-    return wh.read("songplays")
+    tag = F.lit(load_id).alias("load_id")
+    wh.append(LOADED_FACT, facts.songplays_whole_second(rows, song_feed).select("*", tag))
+    wh.append(LOADED_FILES, fresh.select("src_file", tag, F.current_timestamp().alias("loaded_at")))
+    return load_id
+
+
+def commit_load(wh: Warehouse, load_id: str) -> None:
+    """Make a staged load count: one row, written as a single file."""
+    marker = wh.spark.range(0, 1, 1, 1).select(F.lit(load_id).alias("load_id"), F.current_timestamp().alias("committed_at"))
+    wh.append(COMMITTED_LOADS, marker)
+
+
+def committed_fact(wh: Warehouse) -> DataFrame:
+    """The fact rows of committed loads, without the load column."""
+    return _committed(wh, "songplays").select(*[f.name for f in schemas.SONGPLAYS_HASH_ID.fields])
 
 
 def fact_append_idempotent(spark: SparkSession, base_dir: str) -> DataFrame:

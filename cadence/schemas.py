@@ -112,8 +112,10 @@ USER_ROSTER = struct(
 USER_ROSTER_STORED = struct(
     ("user_id", L), ("first_name", S), ("last_name", S), ("gender", S), ("level", S)
 )
-# Source files already appended to the fact.
-LOADED_FILES = struct(("src_file", S), ("loaded_at", TS))
+# Source files appended to the fact, with the load that appended them.
+LOADED_FILES = struct(("src_file", S), ("load_id", S), ("loaded_at", TS))
+# Loads whose fact rows and file records are both complete.
+COMMITTED_LOADS = struct(("load_id", S), ("committed_at", TS))
 KNOWN_SONGS = struct(
     ("song_id", S), ("title", S), ("artist_id", S), ("year", I), ("duration", D)
 )
@@ -191,6 +193,9 @@ SONGPLAYS_HASH_ID = struct(
     ("user_agent", S),
 )
 
+# The MD5-keyed fact as appended by file loads, one partition per load.
+SONGPLAYS_BY_LOAD = T.StructType(SONGPLAYS_HASH_ID.fields + [T.StructField("load_id", S, True)])
+
 STAGING_EVENTS = struct(("event_id", L), *LOG_FIELDS)
 STAGING_SONGS = struct(("song_seq", L), *SONG_FIELDS)
 

@@ -88,3 +88,14 @@ def test_overwrite_swaps_versions_for_readers(spark):
     assert [tuple(r) for r in before] == [(1, "A", "B", None, "free")]
     assert sorted(tuple(r) for r in wh.read("users").collect()) == [(2, "C", "D", "F", "paid"), (3, "E", "F", "M", "free")]
     assert dims.USER_COLUMNS == wh.read("users").columns
+
+
+def test_stopped_load_is_loaded_again_once(spark, sf001):
+    log, songs = _feeds(spark, sf001)
+    wh = open_warehouse(spark, run_dir(spark, "append-stopped"))
+    # A load that wrote its rows and file records but stopped before committing.
+    runs.stage_load(wh, log, songs)
+    assert runs.committed_fact(wh).count() == 0
+    n1 = runs.append_log_batch(wh, log, songs).count()
+    n2 = runs.append_log_batch(wh, log, songs).count()
+    assert n1 == n2 == runs.songplays_whole_second(spark, sf001).count()
