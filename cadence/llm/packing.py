@@ -156,7 +156,7 @@ def pack(pieces: DataFrame, length: int = 2048) -> DataFrame:
     order = [c for c in pieces.columns if c != "length"]
     pieces = pieces.checkpoint()
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
-    salts = 1 + sum(counts.values()) // 20_000
+    salts = 1 + sum(counts.values()) // 5_000
     salted = pieces.withColumn("_salt", F.pmod(F.xxhash64(*order), F.lit(salts)))
     groups = salted.groupBy("length", "_salt").agg(F.count("*").alias("_n"))
     before = F.sum("_n").over(Window.partitionBy("length").orderBy("_salt")) - F.col("_n")

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import decontaminate, license_scan, packing, quality, secret_scan, simhash, token_counts, vector_dedup
+from cadence.llm import decontaminate, license_scan, packing, quality, repeats, secret_scan, simhash, surrogates, token_counts, vector_dedup
 
 SEQUENCE_TOKENS = 2048
 
@@ -74,3 +74,15 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     model = quality.fit_quality(docs, labels.where(~held_out(F.col("doc_id"))))
     scores = quality.quality_scores(docs, model)
     return scores.select(F.col("id").alias("doc_id"), held_out(F.col("id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 200 bytes or more that repeat."""
+    left = repeats.remove_repeats(table(spark, base_dir, "documents"))
+    return left.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def surrogate_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents with personal data replaced, under the key that cadence.surrogate.key sets."""
+    key = spark.conf.get("cadence.surrogate.key", "cadence")
+    return surrogates.replace_personal_data(table(spark, base_dir, "documents"), key).select("doc_id", "text", "n_replaced")
