@@ -29,6 +29,10 @@ from pyspark.sql import types as T
 from cadence.schemas import ddl
 
 
+#: Stands for an empty text in the name of a partition folder, where an empty one would read back as null.
+EMPTY_TEXT = "__EMPTY__"
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """Declared columns and physical layout of one table."""
@@ -51,6 +55,11 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
+    @property
+    def partition_text(self) -> list[str]:
+        """Partition columns that hold text."""
+        return [c for c in self.partition_by if isinstance(self.schema[c].dataType, T.StringType)]
+
 
 class Warehouse:
     """Catalog database ``database`` with its table files below ``root``."""
@@ -117,7 +126,14 @@ class Warehouse:
 
     def _conform(self, name: str, df: DataFrame) -> DataFrame:
         spec = self.specs[name]
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
+        cols = {f.name: F.col(f.name).cast(f.dataType) for f in spec.schema.fields}
+        for name in spec.partition_text:
+            cols[name] = F.when(cols[name] == "", EMPTY_TEXT).otherwise(cols[name])
+        rows = df.select(*[c.alias(n) for n, c in cols.items()])
+        if spec.bucket_by and spec.buckets:
+            # One task for each bucket, so that a bucket is one sorted file however many tasks computed the rows.
+            rows = rows.repartition(spec.buckets, *spec.bucket_by)
+        return rows
 
     def _spec(self, spec_or_name: TableSpec | str) -> TableSpec:
         if isinstance(spec_or_name, TableSpec):
@@ -170,7 +186,9 @@ class Warehouse:
         """The table's rows with columns in declared order."""
         df = self.spark.table(f"{self.database}.{name}")
         spec = self.specs.get(name)
-        return df.select(*spec.columns) if spec else df
+        if not spec:
+            return df
+        return df.select(*[F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)).alias(c) if c in spec.partition_text else c for c in spec.columns])
 
     def row_count(self, name: str) -> int:
         return self.read(name).count()

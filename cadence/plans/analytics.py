@@ -111,13 +111,13 @@ def approx_daily_listeners(log: DataFrame, lg_config_k: int = 14) -> DataFrame:
     A sketch with 2**14 buckets has a relative standard error under 1%, and
     below a few thousand distinct users it still holds the hashed ids
     themselves, so small days come out exact. Sketches merge across tasks, so
-    the aggregate never gathers the users of a day in one place.
+    the aggregate never gathers the users of a day in one place. A day whose
+    plays all lack a user has an estimate of 0.
     """
-    rows = plays(log).where(F.col("user_id").isNotNull())
-    sketches = rows.groupBy(utc_date("ts").alias("play_date")).agg(
+    sketches = plays(log).groupBy(utc_date("ts").alias("play_date")).agg(
         F.hll_sketch_agg("user_id", lg_config_k).alias("_sk")
     )
-    return sketches.select("play_date", F.hll_sketch_estimate("_sk").cast("long").alias("users_estimate"))
+    return sketches.select("play_date", F.coalesce(F.hll_sketch_estimate("_sk"), F.lit(0)).cast("long").alias("users_estimate"))
 
 
 def user_listening_profile(log: DataFrame) -> DataFrame:
@@ -246,7 +246,7 @@ def user_level_history(log: DataFrame, chunk_ms: int = 60_000) -> DataFrame:
     prev = F.when(F.col("_pos") == 1, F.col("_prev_chunk_level")).otherwise(F.col("_prev"))
     starts = (
         local.join(chunks, ["user_id", "_chunk"])
-        .where(prev.isNull() | ~prev.eqNullSafe(F.col("level")))
+        .where((F.col("_offset") + F.col("_pos") == 1) | ~prev.eqNullSafe(F.col("level")))
         .select("user_id", "_chunk", "level", "ts", (F.col("_offset") + F.col("_pos")).alias("_gpos"), "_user_rows")
     )
     linked = with_next_start(starts, "user_id", "_chunk", "_gpos", ["ts"])

@@ -44,18 +44,17 @@ LAKE_SONGPLAYS = TableSpec("songplays", schemas.SONGPLAYS_PARTITIONED, partition
 def warehouse_specs(buckets: int, hash_fact: bool = False) -> list[TableSpec]:
     """Staging and star tables of the warehouse with their layout hints.
 
-    The fact and the users dimension are bucketed on user_id with the same
-    bucket count, so joining them needs no shuffle; the fact is sorted on
-    start_time so time-range scans skip row groups. The small dimensions are
-    not bucketed: the optimizer broadcasts them when their size allows.
+    The users dimension is bucketed on its key. The fact is not: one very
+    active user would fill a bucket, while adaptive execution splits such a user
+    in a join that shuffles. The small dimensions are not bucketed either: the
+    optimizer broadcasts them when their size allows.
     """
     fact_schema = schemas.SONGPLAYS_HASH_ID if hash_fact else schemas.SONGPLAYS_LONG_ID
     time_schema = schemas.TIME_TEXT if hash_fact else schemas.TIME_INT_WEEKDAY
     return [
         loads.STAGING_EVENTS,
         loads.STAGING_SONGS,
-        TableSpec("songplays", fact_schema, bucket_by=("user_id",), buckets=buckets, sort_by=("start_time",),
-                  key=("songplay_id",)),
+        TableSpec("songplays", fact_schema, key=("songplay_id",)),
         TableSpec("users", schemas.USERS, bucket_by=("user_id",), buckets=buckets, sort_by=("user_id",),
                   key=("user_id",), not_null=tuple(schemas.NOT_NULL_COLUMNS["users"])),
         TableSpec("songs", schemas.SONGS, key=("song_id",), not_null=tuple(schemas.NOT_NULL_COLUMNS["songs"])),
@@ -110,7 +109,7 @@ def warehouse_songplays(staged_events: DataFrame, staged_songs: DataFrame) -> Da
     return dense_id(fact, "songplay_id")
 
 
-def warehouse_batch_load(wh: Warehouse, log_feed: DataFrame, song_feed: DataFrame, buckets: int = 8) -> DataFrame:
+def warehouse_batch_load(wh: Warehouse, log_feed: DataFrame, song_feed: DataFrame, buckets: int) -> DataFrame:
     """Reset every table, stage both feeds, then insert the star schema."""
     specs = warehouse_specs(buckets)
     wh.reset(specs)
@@ -147,7 +146,7 @@ def hourly_tables(log_feed: DataFrame, song_feed: DataFrame, fact: DataFrame) ->
 
 
 def hourly_cycle(
-    wh: Warehouse, log_feed: DataFrame, song_feed: DataFrame, buckets: int = 8, on_failure: str = "log"
+    wh: Warehouse, log_feed: DataFrame, song_feed: DataFrame, buckets: int, on_failure: str = "log"
 ) -> DataFrame:
     """One scheduled cycle on existing tables (created empty when absent)."""
     for spec in warehouse_specs(buckets, hash_fact=True):
@@ -190,7 +189,7 @@ def file_by_file_load(wh: Warehouse, log_feed: DataFrame, song_feed: DataFrame)
 
 
 def event_lookup_tables(
-    wh: Warehouse, event_csv_lines: DataFrame, curated_path: str, buckets: int = 8, drop_after: bool = False
+    wh: Warehouse, event_csv_lines: DataFrame, curated_path: str, buckets: int, drop_after: bool = False
 ) -> DataFrame:
     """Curate the CSV events, then build and fill the three lookup tables."""
     parsed = loads.parse_event_csv(event_csv_lines)

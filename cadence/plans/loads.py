@@ -66,7 +66,7 @@ def write_curated_csv(curated: DataFrame, path: str) -> DataFrame:
     (
         curated.select(*CURATED_COLUMNS)
         .write.mode("error")
-        .options(header=True, quoteAll=True, **CSV_OPTIONS)
+        .options(header=True, quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **CSV_OPTIONS)
         .csv(path)
     )
     return read_curated_csv(curated.sparkSession, path)

@@ -30,6 +30,11 @@ def _warehouse(spark: SparkSession, name: str) -> Warehouse:
     return open_warehouse(spark, run_dir(spark, name))
 
 
+def _buckets(spark: SparkSession) -> int:
+    """Buckets of a table: as many as the session has shuffle partitions, which follow the data's size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 # Popularity and traffic --------------------------------------------------------
 
 
@@ -192,12 +197,12 @@ def star_schema_batch_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def warehouse_batch_load(spark: SparkSession, base_dir: str) -> DataFrame:
     log, songs = _feeds(spark, base_dir, "log_feed", "song_feed")
-    return jobs.warehouse_batch_load(_warehouse(spark, "warehouse"), log, songs)
+    return jobs.warehouse_batch_load(_warehouse(spark, "warehouse"), log, songs, _buckets(spark))
 
 
 def hourly_dag_run(spark: SparkSession, base_dir: str, on_failure: str = "log") -> DataFrame:
     log, songs = _feeds(spark, base_dir, "log_feed", "song_feed")
-    return jobs.hourly_cycle(_warehouse(spark, "hourly"), log, songs, on_failure=on_failure)
+    return jobs.hourly_cycle(_warehouse(spark, "hourly"), log, songs, _buckets(spark), on_failure)
 
 
 def file_by_file_load(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -209,7 +214,7 @@ def event_lookup_tables_job(spark: SparkSession, base_dir: str) -> DataFrame:
     (lines,) = _feeds(spark, base_dir, "event_csv_lines")
     root = run_dir(spark, "lookups")
     wh = open_warehouse(spark, root + "/tables")
-    return jobs.event_lookup_tables(wh, lines, root + "/curated_events")
+    return jobs.event_lookup_tables(wh, lines, root + "/curated_events", _buckets(spark))
 
 
 # Raw-line loads ----------------------------------------------------------------
@@ -396,8 +401,8 @@ def star_schema_reset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the warehouse, then drop and recreate every table empty; report layout and rows before and after."""
     log, songs = _feeds(spark, base_dir, "log_feed", "song_feed")
     wh = _warehouse(spark, "reset")
-    before = jobs.warehouse_batch_load(wh, log, songs).withColumnRenamed("row_count", "rows_before")
-    specs = jobs.warehouse_specs(8)
+    before = jobs.warehouse_batch_load(wh, log, songs, _buckets(spark)).withColumnRenamed("row_count", "rows_before")
+    specs = jobs.warehouse_specs(_buckets(spark))
     before = spark.createDataFrame(before.collect(), "table_name string, rows_before bigint")
     wh.reset(specs)
     after = jobs.row_counts(wh, [s.name for s in specs]).withColumnRenamed("row_count", "rows_after")
@@ -422,7 +427,7 @@ def _curated_with_source(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _lookup_table(spark: SparkSession, base_dir: str, name: str, rows) -> DataFrame:
-    spec = lookups.lookup_specs(8)[name]
+    spec = lookups.lookup_specs(_buckets(spark))[name]
     return _warehouse(spark, name).overwrite(spec, rows(_curated_with_source(spark, base_dir)))
 
 

@@ -2,8 +2,8 @@
 
 Jobs never pick a machine-local folder. They use the folder the cluster names
 in ``spark.checkpoint.dir`` (a shared file system or object store), and fall
-back to a folder below ``spark.sql.warehouse.dir`` only when that setting is
-absent, which is the case in a plain local session.
+back to a folder below ``spark.sql.warehouse.dir`` only in a local session
+without that setting. On a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder of this session, set up as its checkpoint folder."""
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         path = warehouse.rstrip("/") + "/_cadence"
         spark.conf.set(CHECKPOINT_CONF, path)

@@ -27,8 +27,8 @@ def test_batch_jobs_rerun_to_same_counts(spark, sf001):
     again = sorted(map(tuple, jobs.star_schema_batch_load(wh, log, songs).collect()))
     assert first == again
     wh2 = open_warehouse(spark, run_dir(spark, "rerun"))
-    a = sorted(map(tuple, jobs.warehouse_batch_load(wh2, log, songs).collect()))
-    b = sorted(map(tuple, jobs.warehouse_batch_load(wh2, log, songs).collect()))
+    a = sorted(map(tuple, jobs.warehouse_batch_load(wh2, log, songs, 8).collect()))
+    b = sorted(map(tuple, jobs.warehouse_batch_load(wh2, log, songs, 8).collect()))
     assert a == b
     ids = [r.songplay_id for r in wh2.read("songplays").collect()]
     assert sorted(ids) == list(range(1, len(ids) + 1))
@@ -37,8 +37,8 @@ def test_batch_jobs_rerun_to_same_counts(spark, sf001):
 def test_second_hourly_cycle_doubles_fact_and_time_only(spark, sf001):
     log, songs = _feeds(spark, sf001)
     wh = open_warehouse(spark, run_dir(spark, "hourly"))
-    one = {r.table_name: r.row_count for r in jobs.hourly_cycle(wh, log, songs).collect()}
-    two = {r.table_name: r.row_count for r in jobs.hourly_cycle(wh, log, songs).collect()}
+    one = {r.table_name: r.row_count for r in jobs.hourly_cycle(wh, log, songs, 8).collect()}
+    two = {r.table_name: r.row_count for r in jobs.hourly_cycle(wh, log, songs, 8).collect()}
     for t in one:
         assert two[t] == (2 * one[t] if t in ("songplays", "time") else one[t]), t
 

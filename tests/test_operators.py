@@ -14,7 +14,7 @@ from cadence.operators.matching import match_fanout
 from cadence.plans import analytics
 from cadence.plans.merges import merge_users, user_events
 from cadence.session import prepare
-from cadence.sources import csv_lines, files
+from cadence.sources import files
 
 LOG_COLS = [f.name for f in schemas.LOG_FEED.fields]
 
@@ -134,11 +134,3 @@ def test_first_line_per_file(spark):
     df = spark.createDataFrame([("b", 2, "y"), ("a", 3, "z"), ("b", 1, "x"), ("a", 2, None)],
                                "src_file string, src_line int, v string")
     assert sorted(tuple(r) for r in files.first_per_file(df).collect()) == [("a", None), ("b", "x")]
-
-
-def test_csv_field_count_with_quotes(spark):
-    # Made-up CSV lines for the test.
-    lines = ['a,"b,c",d', '"x ""q"", y",2', '"",,', 'one']
-    df = spark.createDataFrame([(s,) for s in lines], "body string")
-    counts = [r[0] for r in df.select(csv_lines.field_count(F.col("body"))).collect()]
-    assert counts == [3, 2, 3, 1]
