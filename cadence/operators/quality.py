@@ -12,7 +12,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,11 +21,12 @@ log = logging.getLogger("cadence")
 
 
 class QualityCheckError(RuntimeError):
-    """Raised after all checks ran when at least one did not pass."""
+    """Raised after all checks ran when at least one did not pass; ``rows`` holds every result."""
 
-    def __init__(self, failed: list[str]):
+    def __init__(self, failed: list[str], rows: Sequence[Row] = ()):
         super().__init__("quality checks failed: " + ", ".join(failed))
         self.failed = failed
+        self.rows = list(rows)
 
 
 @dataclass(frozen=True)
@@ -75,17 +76,18 @@ def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame], checks: Seq
 def report_failures(results: DataFrame, on_failure: str = "raise", name_cols: Sequence[str] = ("check_name",)) -> DataFrame:
     """Act on failed checks after all ran: ``raise``, ``log`` an error, or ``ignore``.
 
-    Only the names of failed checks (bounded by the number of checks) come to
-    the driver.
+    The checks run once: their rows, one for each check, come to the driver and
+    are returned from there, or as the error's ``rows``.
     """
     if on_failure == "ignore":
         return results
-    failed = ["/".join(str(v) for v in r) for r in results.where(~F.col("passed")).select(*name_cols).collect()]
+    rows = results.collect()
+    failed = ["/".join(str(r[c]) for c in name_cols) for r in rows if not r["passed"]]
     if failed:
         if on_failure == "raise":
-            raise QualityCheckError(failed)
+            raise QualityCheckError(failed, rows)
         log.error("quality checks failed: %s", ", ".join(failed))
-    return results
+    return results.sparkSession.createDataFrame(rows, results.schema)
 
 
 def null_counts(table: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:

@@ -105,6 +105,22 @@ def daily_active_users(log: DataFrame) -> DataFrame:
     )
 
 
+def weekly_listener_retention(log: DataFrame) -> DataFrame:
+    """How many of the listeners who began in one week play again in each later week.
+
+    Weeks run from Monday to Sunday in UTC. A user's first week is their cohort;
+    cohort weeks in which nobody of the cohort plays have no row.
+    """
+    weeks = known_user_plays(log).select("user_id", F.trunc(utc_date("ts"), "week").alias("week")).distinct()
+    first = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
+    later = (F.datediff("week", "cohort_week") / 7).cast("int")
+    counts = weeks.join(first, "user_id").groupBy("cohort_week", later.alias("weeks_later")).agg(F.count(F.lit(1)).alias("listeners"))
+    sizes = first.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
+    return counts.join(sizes, "cohort_week").select(
+        "cohort_week", "weeks_later", "cohort_users", "listeners", (F.col("listeners") / F.col("cohort_users")).alias("retention")
+    )
+
+
 def approx_daily_listeners(log: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct listeners per UTC day from mergeable HLL sketches.
 

@@ -68,6 +68,11 @@ def daily_active_users(spark: SparkSession, base_dir: str) -> DataFrame:
     return analytics.daily_active_users(log)
 
 
+def weekly_listener_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    (log,) = _feeds(spark, base_dir, "log_feed")
+    return analytics.weekly_listener_retention(log)
+
+
 def approx_daily_listeners(spark: SparkSession, base_dir: str) -> DataFrame:
     (log,) = _feeds(spark, base_dir, "log_feed")
     return analytics.approx_daily_listeners(log)
@@ -439,7 +444,7 @@ def session_item_lookup(
     spark: SparkSession, base_dir: str, session_id: int = lookups.DEFAULT_SESSION_ITEM[0],
     item_in_session: int = lookups.DEFAULT_SESSION_ITEM[1],
 ) -> DataFrame:
-    return lookups.session_item_lookup(session_item_table(spark, base_dir), session_id, item_in_session)
+    return lookups.session_item_lookup(lookups.session_item_rows(_curated_with_source(spark, base_dir)), session_id, item_in_session)
 
 
 def user_session_playlist_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -450,7 +455,7 @@ def user_session_playlist(
     spark: SparkSession, base_dir: str, user_id: int = lookups.DEFAULT_USER_SESSION[0],
     session_id: int = lookups.DEFAULT_USER_SESSION[1],
 ) -> DataFrame:
-    return lookups.user_session_playlist(user_session_playlist_table(spark, base_dir), user_id, session_id)
+    return lookups.user_session_playlist(lookups.user_session_playlist_rows(_curated_with_source(spark, base_dir)), user_id, session_id)
 
 
 def song_listeners_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -458,7 +463,7 @@ def song_listeners_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def song_listeners(spark: SparkSession, base_dir: str, song: str = lookups.DEFAULT_SONG_TITLE) -> DataFrame:
-    return lookups.song_listeners(song_listeners_table(spark, base_dir), song)
+    return lookups.song_listeners(lookups.song_listeners_rows(_curated_with_source(spark, base_dir)), song)
 
 
 # Data quality ------------------------------------------------------------------

@@ -62,8 +62,9 @@ def test_reset_leaves_declared_empty_tables(spark, sf001):
         "staging_events", "staging_songs", "songplays", "users", "songs", "artists", "time"}
     assert all(r.rows_after == 0 for r in rows)
     assert all(r.rows_before > 0 for r in rows)
-    fact = next(r for r in rows if r.table_name == "songplays")
-    assert fact.bucket_by == "user_id" and fact.sort_by == "start_time"
+    buckets = {r.table_name: r.bucket_by for r in rows}
+    # One very active user would fill a bucket of the fact.
+    assert buckets["users"] == "user_id" and buckets["songplays"] == ""
 
 
 def test_insert_ignore_keeps_stored_rows(spark, sf001):

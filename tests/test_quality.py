@@ -22,6 +22,7 @@ def test_suite_raises_after_reporting_all(spark):
     with pytest.raises(QualityCheckError) as err:
         report_failures(results, "raise")
     assert sorted(err.value.failed) == ["k_null", "v_null"]
+    assert len(err.value.rows) == 3
 
 
 def test_null_key_check_raises_on_request(spark, sf001):
