@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import cache
 from zlib import crc32
 
 import numpy as np
@@ -163,5 +163,10 @@ def pack(pieces: DataFrame, length: int = 2048) -> DataFrame:
     groups = groups.select(F.col("length").alias("_length"), F.col("_salt").alias("_group"), before.alias("_before"))
     within = F.row_number().over(Window.partitionBy("length", "_salt").orderBy(*order)) - 1
     numbered = salted.withColumn("_within", within).join(groups, (F.col("length") == F.col("_length")) & (F.col("_salt") == F.col("_group")))
-    place = F.pandas_udf(partial(_placed, plan(counts, length)), "sequence_id long, offset long", F.PandasUDFType.SCALAR)
+    spots = plan(counts, length)
+
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(lengths: pd.Series, numbers: pd.Series) -> pd.DataFrame:
+        return _placed(spots, lengths, numbers)
+
     return numbered.select(*pieces.columns, place("length", F.col("_before") + F.col("_within")).alias("_at")).select(*pieces.columns, "_at.*")

@@ -6,6 +6,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,7 +113,7 @@ def redact_secrets(docs: DataFrame, reach: int = 200, text_col: str = "text") ->
     """docs with credentials in the text replaced by their kind; null texts stay null."""
 
     @F.pandas_udf("string")
-    def clean(texts):  # type: ignore[no-untyped-def]
+    def clean(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: redacted(text, reach), na_action="ignore")
 
     return docs.withColumn(text_col, clean(F.col(text_col)))

@@ -137,7 +137,10 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, radius: int = 4, id_
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, radius: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """docs without those that are near copies of a document with a smaller id."""
+    """docs without those that are near copies of a document with a smaller id.
+
+    Rows without an id stay, and so do rows that repeat the kept one's id.
+    """
     groups = simhash_groups(docs, shingle_words, radius, id_col, text_col)
     copies = groups.where(F.col("id") != F.col("component")).select(F.col("id").alias(id_col)).distinct()
     return docs.join(copies, id_col, "left_anti")
