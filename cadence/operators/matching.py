@@ -75,6 +75,15 @@ def collapse_candidates(candidates: DataFrame, name_col: str = "artist_name") ->
     )
 
 
+def first_candidates(song_feed: DataFrame) -> DataFrame:
+    """As ``collapse_candidates`` for records with a song id; among records of one song the first delivered wins."""
+    keyed = song_feed.dropna(subset=["song_id", "title", "artist_name", "duration"])
+    best = keyed.groupBy("title", "artist_name", "duration").agg(
+        F.min_by(F.struct("song_id", "artist_id"), F.struct("song_id", "src_file", "src_line")).alias("_best")
+    )
+    return best.select("title", "artist_name", "duration", "_best.song_id", "_best.artist_id")
+
+
 def match_lookup(plays: DataFrame, collapsed: DataFrame) -> DataFrame:
     """Plays left-joined to collapsed candidates: exactly one row per play."""
     keys = song_keys(collapsed)

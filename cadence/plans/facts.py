@@ -14,6 +14,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,10 +58,13 @@ def _with_year_month(fact: DataFrame) -> DataFrame:
     )
 
 
-def songplays_exact_match(log: DataFrame, song_feed: DataFrame) -> DataFrame:
-    """Every play matched against every song record; one row per match, ids unique per row."""
+def songplays_exact_match(log: DataFrame, song_feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every play matched against every song record; one row per match, ids unique per row.
+
+    Log columns named in ``keep`` come last.
+    """
     matched = match_fanout(plays(log), song_feed)
-    fact = matched.select(F.monotonically_increasing_id().alias("songplay_id"), *_fact_columns(matched, "ms"))
+    fact = matched.select(F.monotonically_increasing_id().alias("songplay_id"), *_fact_columns(matched, "ms"), *keep)
     return _with_year_month(fact)
 
 

@@ -19,8 +19,11 @@ the written tables.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cadence import schemas
 from cadence.operators.ids import dense_id
@@ -30,6 +33,9 @@ from cadence.operators.warehouse import TableSpec, Warehouse
 from cadence.functions.time import epoch_ms_to_ts
 from cadence.plans import dims, facts, loads, lookups
 from cadence.plans.plays import plays
+from cadence.sources.files import delivered_under, month_folders
+from cadence.sources.json_lines import parse_log_lines, rejected_log_lines
+from cadence.sources.raw_files import read_lines, read_song_json
 
 # Data-lake layout: songs by release year and artist, time and songplays by year and month.
 LAKE_SONGS = TableSpec(
@@ -79,16 +85,41 @@ def row_counts(wh: Warehouse, names: list[str], labels: list[str] | None = None)
 # Data lake ---------------------------------------------------------------------
 
 
-def star_schema_batch_load(wh: Warehouse, log_feed: DataFrame, song_feed: DataFrame) -> DataFrame:
+def star_schema_batch_load(
+    wh: Warehouse, log_feed: DataFrame, song_feed: DataFrame, songplays: TableSpec = LAKE_SONGPLAYS
+) -> DataFrame:
     """Write songs, artists, users, time and songplays as Parquet, replacing earlier output."""
     wh.overwrite(LAKE_SONGS, dims.songs_distinct(song_feed))
     wh.overwrite(LAKE_ARTISTS, dims.artists_distinct(song_feed))
     wh.overwrite(LAKE_USERS, dims.users_distinct(log_feed))
     wh.overwrite(LAKE_TIME, dims.time_dim(log_feed, "ms", "abbr"))
-    wh.overwrite(LAKE_SONGPLAYS, facts.songplays_exact_match(log_feed, song_feed))
+    extra = [c for c in songplays.columns if c not in LAKE_SONGPLAYS.columns]
+    wh.overwrite(songplays, facts.songplays_exact_match(log_feed, song_feed, extra))
     return row_counts(wh, ["songs", "artists", "users", "time", "songplays"])
 
 
+# Songplays of raw files also tell the file they come from.
+LAKE_SONGPLAYS_BY_FILE = replace(LAKE_SONGPLAYS, schema=T.StructType([*schemas.SONGPLAYS_PARTITIONED.fields, schemas.LOG_FEED["src_file"]]))
+RAW_LOG = TableSpec("raw_log", schemas.LOG_FEED)
+RAW_SONGS = TableSpec("raw_songs", schemas.SONG_FEED)
+REJECTED_LINES = TableSpec("rejected_lines", schemas.RAW_LINES)
+
+
+def star_schema_from_files(wh: Warehouse, root: str) -> DataFrame:
+    """Write the star schema from the JSON files below ``root``; return the songplays with their files.
+
+    Log files lie at any depth below log_json, song files below song_data. Files
+    are parsed once into typed tables, log lines that are not JSON objects set
+    aside with their file and line.
+    """
+    lines = read_lines(wh.spark, f"{root}/log_json").withColumn("src_file", F.concat(F.lit("log_json/"), "src_file"))
+    wh.overwrite(REJECTED_LINES, rejected_log_lines(lines))
+    log = wh.overwrite(RAW_LOG, parse_log_lines(lines))
+    songs = wh.overwrite(RAW_SONGS, read_song_json(wh.spark, f"{root}/song_data"))
+    star_schema_batch_load(wh, log, songs, LAKE_SONGPLAYS_BY_FILE)
+    return wh.read("songplays")
+
+
 # Warehouse ---------------------------------------------------------------------
 
 
@@ -148,7 +179,7 @@ def hourly_tables(log_feed: DataFrame, song_feed: DataFrame, fact: DataFrame) ->
 def hourly_cycle(
     wh: Warehouse, log_feed: DataFrame, song_feed: DataFrame, buckets: int, on_failure: str = "log"
 ) -> DataFrame:
-    """One scheduled cycle on existing tables (created empty when absent)."""
+    """One scheduled cycle on existing tables (created empty when absent); log_feed holds the run's own log files."""
     for spec in warehouse_specs(buckets, hash_fact=True):
         if not wh.exists(spec.name):
             wh.create(spec)
@@ -164,6 +195,22 @@ def hourly_cycle(
     return row_counts(wh, ["staging_events", "staging_songs", "songplays", "users", "songs", "artists", "time"])
 
 
+RUN_COUNTS = TableSpec("run_counts", schemas.RUN_COUNTS)
+
+
+def monthly_backfill(wh: Warehouse, log_feed: DataFrame, song_feed: DataFrame, buckets: int) -> DataFrame:
+    """One cycle per delivery month, oldest first, each staging only the log files of its month.
+
+    Returns the rows that each table had right after each run. Null keys are
+    logged for their run and stop no later one.
+    """
+    for folder in month_folders(log_feed):
+        counts = hourly_cycle(wh, delivered_under(log_feed, folder), song_feed, buckets)
+        month = "-".join(folder.split("/")[1:3])
+        wh.append(RUN_COUNTS, counts.select(F.lit(month).alias("run_month"), "table_name", "row_count").coalesce(1))
+    return wh.read(RUN_COUNTS.name)
+
+
 # Relational job ----------------------------------------------------------------
 
 

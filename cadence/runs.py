@@ -8,6 +8,7 @@ checkpoint folder, so runs never interfere.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from cadence import schemas
 from cadence.operators import quality
 from cadence.operators.warehouse import TableSpec, Warehouse, open_warehouse
-from cadence.plans import analytics, dims, facts, jobs, loads, lookups, merges
+from cadence.plans import analytics, dims, facts, jobs, late_arrivals, loads, lookups, merges, recommend
 from cadence.session import prepare, run_dir
 from cadence.sources import files, tables
 
@@ -210,6 +211,11 @@ def hourly_dag_run(spark: SparkSession, base_dir: str, on_failure: str = "log")
     return jobs.hourly_cycle(_warehouse(spark, "hourly"), log, songs, _buckets(spark), on_failure)
 
 
+def monthly_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    log, songs = _feeds(spark, base_dir, "log_feed", "song_feed")
+    return jobs.monthly_backfill(_warehouse(spark, "backfill"), log, songs, _buckets(spark))
+
+
 def file_by_file_load(spark: SparkSession, base_dir: str) -> DataFrame:
     log, songs = _feeds(spark, base_dir, "log_feed", "song_feed")
     return jobs.file_by_file_load(_warehouse(spark, "relational"), log, songs)
@@ -301,11 +307,37 @@ def first_file_preview(spark: SparkSession, base_dir: str, n: int = 5) -> DataFr
 def users_upsert_into_roster(spark: SparkSession, base_dir: str) -> DataFrame:
     roster, log = _feeds(spark, base_dir, "user_roster", "log_feed")
     wh = _warehouse(spark, "users_upsert")
-    users = TableSpec("users", schemas.USER_ROSTER_STORED, key=("user_id",))
-    wh.overwrite(users, roster.select(*[f.name for f in schemas.USER_ROSTER_STORED.fields]))
-    merged = merges.merge_users(wh.read("users"), merges.user_events(log))
-    stored = wh.overwrite(users, merged.select(*[f.name for f in schemas.USER_ROSTER_STORED.fields]))
-    return stored
+    wh.overwrite(merges.STORED_USERS, merges.roster_users(roster))
+    return merges.merge_user_batch(wh, log).select(*dims.USER_COLUMNS)
+
+
+def users_merge_late_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The roster after merging the log into it one delivery month at a time, newest month first."""
+    roster, log = _feeds(spark, base_dir, "user_roster", "log_feed")
+    wh = _warehouse(spark, "users_late")
+    wh.overwrite(merges.STORED_USERS, merges.roster_users(roster, dated=True))
+    for folder in reversed(files.month_folders(log)):
+        merges.merge_user_batch(wh, files.delivered_under(log, folder))
+    return wh.read("users").select(*dims.USER_COLUMNS, "level_since")
+
+
+def song_rematch_after_late_songs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Plays stored while only the known songs had arrived, after the rest of the song feed came in."""
+    log, songs, known = _feeds(spark, base_dir, "log_feed", "song_feed", "known_songs")
+    wh = _warehouse(spark, "song_rematch")
+    known = known.select("song_id")
+    late_arrivals.store_plays(wh, log, songs.join(known, "song_id", "left_semi"))
+    fact = late_arrivals.rematch_songs(wh, songs.join(known, "song_id", "left_anti"))
+    return fact.drop("song", "artist", "length")
+
+
+def songplays_once_per_event(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Plays by event id, loaded one delivery month after the other."""
+    log, songs = _feeds(spark, base_dir, "stamped_log", "song_feed")
+    wh = _warehouse(spark, "events_once")
+    for folder in files.month_folders(log):
+        late_arrivals.append_deliveries(wh, files.delivered_under(log, folder), songs)
+    return late_arrivals.plays_once(wh)
 
 
 def songs_insert_ignore_into_known(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -525,6 +557,13 @@ def quality_check_suite(spark: SparkSession, base_dir: str, on_failure: str = "l
     return quality.report_failures(results, on_failure)
 
 
+def artist_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten new artists for each listener; how well such lists did on the log's last two weeks is logged."""
+    (log,) = _feeds(spark, base_dir, "log_feed")
+    logging.getLogger(__name__).info("recommendations on held-out days: %s", recommend.recommendation_quality(log).first())
+    return recommend.recommend_artists(log)
+
+
 def normalised_match_gain(spark: SparkSession, base_dir: str) -> DataFrame:
     log, songs = _feeds(spark, base_dir, "log_feed", "song_feed")
     return analytics.normalised_match_gain(log, songs)

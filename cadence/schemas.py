@@ -46,6 +46,13 @@ SRC_FIELDS: list[tuple[str, T.DataType]] = [("src_file", S), ("src_line", I)]
 
 LOG_FEED = struct(*SRC_FIELDS, *LOG_FIELDS)
 RAW_LINES = struct(*SRC_FIELDS, ("body", S))
+# Log rows of clients that number their events, with the time each delivery came in.
+STAMPED_LOG = struct(
+    *SRC_FIELDS, ("event_id", L), ("received_at", TS),
+    *[(n, L if n == "sessionId" else t) for n, t in LOG_FIELDS],
+)
+# Place of an event in log order.
+LOG_POSITION = struct(("ts", L), ("src_file", S), ("src_line", I))
 
 # The 10 fields of a song record, in staging order.
 SONG_FIELDS: list[tuple[str, T.DataType]] = [
@@ -108,9 +115,11 @@ USER_ROSTER = struct(
     ("level", S),
     ("loaded_at", TS),
 )
-# The users table as stored by merges: roster columns without the load time.
+# The users table as stored by merges, with the log positions that gave names and level,
+# so that batches may arrive in any order.
 USER_ROSTER_STORED = struct(
-    ("user_id", L), ("first_name", S), ("last_name", S), ("gender", S), ("level", S)
+    ("user_id", L), ("first_name", S), ("last_name", S), ("gender", S), ("level", S),
+    ("level_since", TS), ("first_seen", LOG_POSITION), ("last_seen", LOG_POSITION),
 )
 # Source files appended to the fact, with the load that appended them.
 LOADED_FILES = struct(("src_file", S), ("load_id", S), ("loaded_at", TS))
@@ -120,6 +129,20 @@ KNOWN_SONGS = struct(
     ("song_id", S), ("title", S), ("artist_id", S), ("year", I), ("duration", D)
 )
 
+# Plays by file and line, with the natural key that later songs are matched on.
+SONGPLAYS_BY_LINE = struct(
+    *SRC_FIELDS, ("start_time", TS), ("user_id", I), ("level", S), ("song_id", S), ("artist_id", S),
+    ("session_id", I), ("location", S), ("user_agent", S), ("rematched", T.BooleanType()),
+    ("song", S), ("artist", S), ("length", D),
+)
+# One row per event and file that delivered it: its first delivery there, and how many there were.
+EVENT_DELIVERIES = struct(
+    *SRC_FIELDS, ("event_id", L), ("received_at", TS), ("deliveries", L), ("page", S), ("start_time", TS),
+    ("user_id", I), ("level", S), ("song_id", S), ("artist_id", S), ("session_id", L), ("location", S), ("user_agent", S),
+)
+# Rows of each table after each run of a load.
+RUN_COUNTS = struct(("run_month", S), ("table_name", S), ("row_count", L))
+
 # Star tables.
 SONGS = KNOWN_SONGS
 ARTISTS = struct(

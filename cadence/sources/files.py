@@ -38,6 +38,13 @@ def delivered_under(feed: DataFrame, prefix: str) -> DataFrame:
     return feed.where(F.col("src_file").startswith(prefix))
 
 
+def month_folders(feed: DataFrame) -> list[str]:
+    """Folders of the delivery months (<feed>/<year>/<month>/) that hold files of the feed, oldest first."""
+    folder = F.regexp_extract("src_file", r"^[^/]+/\d{4}/\d{2}/", 0)
+    # One row per month.
+    return sorted(r[0] for r in feed.select(folder).distinct().collect() if r[0])
+
+
 def monthly_log_slice(log: DataFrame, year: int, month: int, template: str = LOG_MONTH_TEMPLATE) -> DataFrame:
     """Log rows delivered in the files of one month, selected by folder rather than by ts."""
     return delivered_under(log, render_path(template, year=year, month=month))

@@ -15,6 +15,7 @@ from cadence import schemas
 
 FEED_SCHEMAS: dict[str, T.StructType] = {
     "log_feed": schemas.LOG_FEED,
+    "stamped_log": schemas.STAMPED_LOG,
     "log_lines": schemas.RAW_LINES,
     "event_csv_lines": schemas.RAW_LINES,
     "song_feed": schemas.SONG_FEED,
