@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+from cadence.session import run_dir
+
 
 def arrow_schema(ddl: str) -> pa.Schema:
     parsed = _parse_datatype_string(ddl)
@@ -37,6 +39,13 @@ def map_rows(rows: DataFrame, per_row: Callable[..., Iterable[tuple]], schema: s
     return rows.mapInArrow(run, schema)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """rows written as Parquet to the shared folder and read again: cuts lineage as a checkpoint does, in fewer bytes."""
+    path = run_dir(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def id_and_bytes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, text as UTF-8 bytes), a null text as no bytes; other columns go."""
     return docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))

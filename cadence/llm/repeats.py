@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.llm.batches import map_rows
+from cadence.llm.batches import map_rows, stored
 from cadence.llm.buckets import map_tiles, tiled
 from cadence.llm.suffix_array import suffix_array
 from cadence.session import shared_dir
@@ -143,7 +143,7 @@ def repeated_spans(texts: DataFrame, length: int = 200) -> DataFrame:
     """
     anchors = _anchor_rows(texts, length)
     order = ["gram", "context", "key", "place"]
-    open_or_settled = anchors.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_settle, "key long, place long, gram long, settled boolean").checkpoint()
+    open_or_settled = stored(anchors.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_settle, "key long, place long, gram long, settled boolean"))
     first, count = F.shiftright("place", 8), F.col("place").bitwiseAND(F.lit(255)) + 1
     settled = open_or_settled.where("settled").select("key", first.alias("begin"), (first + count + length - 1).alias("stop"))
     left = open_or_settled.where("gram is not null").groupBy("key").agg(F.collect_list(F.struct("gram", first.alias("first"), count.alias("count"))).alias("open"))
@@ -152,7 +152,7 @@ def repeated_spans(texts: DataFrame, length: int = 200) -> DataFrame:
         for c in contexts:
             yield c["gram"], key, c["first"], text[c["first"] : c["first"] + c["count"] + length - 1]
 
-    parts = map_rows(texts.join(left, "key").select("key", "text", "open"), cut, "gram long, key long, first long, part binary").checkpoint()
+    parts = stored(map_rows(texts.join(left, "key").select("key", "text", "open"), cut, "gram long, key long, first long, part binary"))
     member = parts.withColumn("member", F.xxhash64("key", "first"))
     compared = map_tiles(tiled(member, "gram", "member"), _compare(length), "key long, begin long, stop long", most=4096)
     return settled.union(compared)
