@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Mapping
 
 import regex
@@ -46,9 +47,9 @@ class Notice:
                     if m and m.start() not in found:
                         found[m.start()] = sum(m.fuzzy_counts), m[0]
                 at = text.find(seed, at + 1)
-        exact = sorted(s for s, (errors, _) in found.items() if not errors)
+        exact, size = sorted(s for s, (errors, _) in found.items() if not errors), len(self.phrase)
         # An inexact place that overlaps an exact one is the same notice.
-        return {s: v for s, v in found.items() if not v[0] or all(abs(s - x) >= len(self.phrase) for x in exact)}
+        return {s: v for s, v in found.items() if not v[0] or bisect_right(exact, s - size) == bisect_left(exact, s + size)}
 
 
 def find_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -63,10 +64,11 @@ def find_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, id_col:
         *ready, ident, text = args
         words = text.translate(_WORD_BYTES).split()
         spaced = f" {b' '.join(words).decode()} "
-        places = []
-        for notice in ready:
-            for start, (errors, wording) in notice.places(spaced).items():
-                places.append((spaced.count(" ", 0, start) - 1, notice.label, errors, wording))
+        found = sorted((start, notice.label, *how) for notice in ready for start, how in notice.places(spaced).items())
+        places, word, done = [], -1, 0
+        for start, label, errors, wording in found:
+            word, done = word + spaced.count(" ", done, start), start
+            places.append((word, label, errors, wording))
         yield ident, len(words), [{"label": la, "word": w, "errors": e, "found": f} for w, la, e, f in sorted(places)]
 
     ident = docs.schema[id_col].dataType.simpleString()
