@@ -107,10 +107,24 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch["key"].take(rows), batch["place"].take(rows), pa.array(gram[keep], mask=~open_[keep]), pa.array(settled[keep])], names=["key", "place", "gram", "settled"])
 
 
+def _once(table: pa.Table) -> pa.Table:
+    """table with each context from one of its tiles only.
+
+    A context of a large bucket comes in several tiles, and would match itself.
+    Contexts of repeated rows are alike but share all their tiles, so they stay.
+    """
+    key, first, tile = (table[c].to_numpy() for c in ("key", "first", "tile"))
+    order = np.lexsort((tile, first, key))
+    new = np.r_[True, (np.diff(key[order]) != 0) | (np.diff(first[order]) != 0)]
+    kept = tile[order] == tile[order][new][np.cumsum(new) - 1]
+    return table.take(pa.array(np.sort(order[kept])))
+
+
 def _compare(length: int):
     """Spans of passages that repeat among the contexts of whole tiles."""
 
     def run(table: pa.Table, firsts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        table = _once(table)
         parts = table["part"].to_pylist()
         text = np.frombuffer(b"".join(parts), np.uint8)
         sizes = np.fromiter(map(len, parts), np.int64, len(parts))

@@ -79,7 +79,9 @@ def test_simhash_groups(spark, monkeypatch):
     assert simhash.simhash_groups(_docs(spark, texts).limit(0)).count() == 0
 
 
-def test_repeated_passages(spark):
+@pytest.mark.parametrize("tile_rows", [3, buckets.TILE_ROWS])
+def test_repeated_passages(spark, monkeypatch, tile_rows):
+    monkeypatch.setattr(buckets, "TILE_ROWS", tile_rows)
     rng = np.random.default_rng(1)
     shared, other = _prose(rng, 80), _prose(rng, 60)
     texts = [None, "", "short", shared, f"{_prose(rng, 30)} {shared} {_prose(rng, 90)} {other}", f"é{shared[5:]} {other[:150]}", "ab" * 400, other[3:] + "ß" + shared[:199], shared, _prose(rng, 5000)]
@@ -99,6 +101,22 @@ def test_repeated_passages(spark):
     assert repeats.remove_repeats(_docs(spark, texts).limit(0)).count() == 0
 
 
+def test_repeated_rows_are_copies_in_every_tile(spark, monkeypatch):
+    monkeypatch.setattr(buckets, "TILE_ROWS", 3)
+    rng = np.random.default_rng(6)
+    line = _prose(rng, 25)[:90]
+    docs = _docs(spark, [f"{_prose(rng, 60)} {line} {_prose(rng, 60)}" for _ in range(12)])
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, 1)  # no row sees its neighbour, so all are left to the tiles
+    try:
+        assert {r.n_removed for r in repeats.remove_repeats(docs).collect()} == {0}
+        rows = repeats.remove_repeats(docs.union(docs.where("doc_id < 2"))).collect()
+    finally:
+        spark.conf.set(batch, before)
+    assert sorted(r.id for r in rows if r.n_removed) == [0, 0, 1, 1] and all(r.n_removed in (0, r.n_bytes) for r in rows)
+
+
 def test_benchmark_items_are_found_despite_edits(spark):
     rng = np.random.default_rng(3)
     items = [" ".join(f"q{rng.integers(300)}" for _ in range(n)) for n in (8, 20, 60, 30)]
