@@ -68,8 +68,8 @@ class ItemIndex:
                 keys.setdefault((key + 2**63) % 2**64 - 2**63, []).append((i, start))
             self.walks.append((moves, factor, known, np.array(sorted(keys), np.int64), keys))
 
-    def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
-        """(item, word where its window starts); words ends with as many zeros as a walk has steps."""
+    def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(item, word where its window starts, word that matched); words ends with as many zeros as a walk has steps."""
         total = np.r_[0, np.cumsum(words > 0)]
         likely = np.flatnonzero(total[self.AHEAD : len(words) - self.steps + self.AHEAD] - total[: len(words) - self.steps] >= self.common)
         for moves, factor, known, keys, placed in self.walks:
@@ -84,10 +84,10 @@ class ItemIndex:
                 at = at + moves[t, word]
             for s, k in zip(start[np.isin(key, keys)].tolist(), key[np.isin(key, keys)].tolist()):
                 for item, offset in placed[k]:
-                    yield item, s - offset
+                    yield item, s - offset, s
 
     def distance(self, item: int, words: np.ndarray, start: int) -> int:
-        """Fewest word edits that turn the item into some run of words about start.
+        """Fewest word edits that turn the item into some run of words about start, which may lie before the first.
 
         Bit i of rises and falls holds how the column of the edit table changes
         from row i to the next, so a column takes a few operations on whole numbers.
@@ -111,12 +111,14 @@ class ItemIndex:
         """(text, item, edits) for the items found in texts that start at the words `first`."""
         best: dict[tuple[int, int], int] = {}
         seen = set()
-        for item, start in self.candidates(words):
-            text = int(np.searchsorted(first, max(start, 0), "right")) - 1
+        ends = np.r_[first[1:], len(words)]
+        for item, start, matched in self.candidates(words):
+            # An item that lost its first words may start before the text that holds it.
+            text = int(np.searchsorted(first, matched, "right")) - 1
             # Starts a few words apart have the same verified run.
-            if (item, start >> 1) not in seen and best.get((text, item)) != 0:
-                seen.add((item, start >> 1))
-                edits = self.distance(item, words, start)
+            if (text, item, start >> 1) not in seen and best.get((text, item)) != 0:
+                seen.add((text, item, start >> 1))
+                edits = self.distance(item, words[first[text] : ends[text]], start - int(first[text]))
                 if edits <= len(self.coded[item]) * (1 - self.similarity) + 1e-9:
                     best[text, item] = min(edits, best.get((text, item), edits))
         yield from ((text, item, edits) for (text, item), edits in best.items())

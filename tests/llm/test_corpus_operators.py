@@ -131,6 +131,15 @@ def test_benchmark_items_are_found_despite_edits(spark):
     assert decontaminate.find_items(_docs(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_cut_items_count_for_the_text_that_holds_them(spark):
+    items = [" ".join(f"q{k}x{i}" for i in range(40)) for k in range(2)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = ["a clean text", items[0].split(" ", 1)[1], "another clean text", " ".join(items[1].split()[7:]), "clean", items[1].split(" ", 1)[1] + " end"]
+    docs = _docs(spark, texts).coalesce(1)  # all in one batch, side by side
+    assert sorted((r.id, r.item, r.edits) for r in decontaminate.find_items(docs, benchmark).collect()) == [(1, 0, 1), (3, 1, 7), (5, 1, 1)]
+    assert sorted(r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark).collect()) == [0, 2, 4]
+
+
 def test_fill_comes_closest():
     rng = np.random.default_rng(4)
     for _ in range(50):
