@@ -14,30 +14,79 @@ from cadence.session import shared_dir
 
 #: Given names by script and gender; each is replaced by another of its list.
 NAMES = {
-    "latin female": ["Anna", "Maria", "Emma", "Laura", "Julia", "Clara", "Elena", "Sophie", "Alice", "Camille", "Ingrid", "Lucía", "Carmen", "Charlotte", "Hannah", "Isabel"],
-    "latin male": ["Peter", "Thomas", "Daniel", "David", "Lukas", "Pablo", "Hugo", "Martin", "Felix", "Antoine", "Carlos", "Jürgen", "Robert", "William", "Henry", "Oliver"],
-    "cyrillic female": ["Анна", "Мария", "Елена", "Ольга", "Ирина", "Наталья", "Татьяна", "Светлана"],
-    "cyrillic male": ["Иван", "Пётр", "Алексей", "Дмитрий", "Сергей", "Николай", "Михаил", "Андрей"],
+    "latin female": """Anna Maria Emma Laura Julia Clara Elena Sophie Alice Camille Ingrid Lucía Carmen Charlotte Hannah Isabel
+        Abigail Adriana Agnes Alexandra Alicia Amanda Amelia Amy Ana Andrea Angela Anja Anne Annette Astrid Barbara Beatriz Birgit Brenda Carla
+        Carol Caroline Catherine Cecilia Chantal Chloé Christina Christine Claire Claudia Cristina Cynthia Deborah Denise Diana Donna Dorothy
+        Edith Eleanor Elisabeth Elizabeth Emily Erika Esther Eva Evelyn Fatima Fernanda Fiona Francesca Franziska Gabriela Giulia Gloria Greta
+        Heather Heike Heidi Helen Helga Inès Irene Jacqueline Jane Janet Jennifer Jessica Joan Johanna Josephine Judith Julie Karen Karin Kate
+        Katharina Kathleen Kimberly Kirsten Léa Linda Lisa Louise Lucy Magdalena Manon Margaret Margarita Marie Marta Martha Martina Mary Megan
+        Melissa Michelle Monica Monika Nadia Nancy Natalie Nicole Nina Olivia Pamela Patricia Paula Petra Pilar Rachel Rebecca Renate Rosa Ruth
+        Sabine Samantha Sandra Sara Sarah Silvia Simone Sofia Stephanie Susan Susanne Teresa Theresa Ursula Valentina Vanessa Victoria Virginia Yvonne""".split(),
+    "latin male": """Peter Thomas Daniel David Lukas Pablo Hugo Martin Felix Antoine Carlos Jürgen Robert William Henry Oliver
+        Aaron Adam Adrian Ahmed Alan Albert Alejandro Alexander Alfred Ali Álvaro Andreas Andrew Anthony Antonio Arthur Benjamin Bernard Bernd
+        Brandon Brian Bruce Bruno Charles Christoph Christopher Claude Craig Dennis Diego Dieter Dirk Donald Douglas Edward Emil Enrique Eric
+        Erik Ernst Étienne Fernando Florian François Francisco Franz Frederick Friedrich Gary Georg George Gerald Gerhard Giovanni Giuseppe
+        Gregory Guillaume Günter Gustav Hans Harold Harry Heinrich Helmut Horst Ivan Jacob Jacques Jakob James Jan Jason Javier Jeffrey Jeremy
+        Joachim Johann Johannes John Jonas Jonathan Jorge José Joseph Joshua Juan Justin Karl Keith Kenneth Kevin Klaus Kurt Larry Lars Laurent
+        Lawrence Leon Louis Luca Ludwig Luis Manuel Marcel Marco Marcus Mario Markus Matthew Matthias Michael Michel Miguel Mohammed Nathan
+        Nicholas Nicolas Nikolaus Olivier Oscar Otto Pascal Patrick Paul Pedro Philip Philippe Pierre Rafael Ralph Raymond Richard Roberto Roger
+        Ronald Rudolf Ryan Samuel Scott Sebastian Sergio Simon Stefan Stephen Steven Sven Terry Theodor Timothy Tobias Ulrich Uwe Vincent
+        Walter Werner Wolfgang Xavier Yves""".split(),
+    "cyrillic female": """Анна Мария Елена Ольга Ирина Наталья Татьяна Светлана Александра Алина Алла Анастасия Валентина Валерия Варвара Вероника
+        Виктория Галина Дарья Евгения Екатерина Елизавета Зинаида Инна Ксения Лариса Лидия Людмила Маргарита Марина Нина Оксана Полина Раиса Тамара Юлия""".split(),
+    "cyrillic male": """Иван Пётр Алексей Дмитрий Сергей Николай Михаил Андрей Александр Анатолий Антон Аркадий Артём Борис Вадим Валерий Василий
+        Виктор Виталий Владимир Вячеслав Геннадий Георгий Григорий Денис Евгений Егор Игорь Илья Кирилл Константин Леонид Максим Никита Олег Павел
+        Роман Семён Степан Фёдор Юрий Яков""".split(),
 }
-_ALL_NAMES = "|".join(name for names in NAMES.values() for name in names)
+#: Given names that are words too: they count only before a capitalised word.
+_WORD_NAMES = "Bill Christian Dean Faith Frank Grace Grant Hope Jack Jordan Joy Mark Ray Rose Will Вера Любовь Надежда".split()
+_TITLES = "Mr Mrs Ms Miss Dr Prof Professor Herr Herrn Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra Signor Signora Господин Госпожа господин госпожа".split()
+_GREETINGS = "Dear Hello Hi Hey Hallo Liebe Lieber Bonjour Cher Chère Hola Querido Querida Estimado Estimada Привет Дорогой Дорогая Уважаемый Уважаемая".split()
+#: Capitalised words that are no part of a name.
+_NO_NAMES = """A All Also An And Are Are As At But By Can Colleague Colleagues Customer Customers Did Does Everybody Everyone For Friend Friends From Had Has He
+    Her His How I If In Is It Ladies Madam Madame Mesdames Messieurs My Not Of On Or Our She Sir Sirs So Students Team That The Their Then There They This To User
+    Was We When Where Who Why With World You Your Und Der Die Das Ist Damen Herren Et Le La Les Est Y El Los И В На Не Он Она Это Друзья Коллеги""".split()
+_PARTICLES = "van von de del della der den di da du la le dos bin ben".split()
+
+
+def _one_of(words: list[str]) -> str:
+    """A pattern for any of words in which each letter is read once, however many words there are."""
+    rest: dict[str, list[str]] = {}
+    for word in words:
+        rest.setdefault(word[:1], []).append(word[1:])
+    longer = "|".join(first + _one_of(more) for first, more in rest.items() if first)
+    return f"(?:{longer}){'?' * ('' in rest)}" if longer else ""
+
+
+_GIVEN = sorted({name for names in NAMES.values() for name in names})
+_END = r"(?![\p{L}\p{M}])"
+_CAPITALISED = rf"(?!{_one_of([*_NO_NAMES, *_TITLES])}{_END})(?:\p{{Lu}}['’])?\p{{Lu}}[\p{{Ll}}\p{{M}}][\p{{L}}\p{{M}}]*+(?:-\p{{Lu}}[\p{{L}}\p{{M}}]++)?+"
+_FAMILY = rf" (?:\p{{Lu}}\. )?(?:{_one_of(_PARTICLES)} ){{0,2}}{_CAPITALISED}"
+_SHOUTED = _one_of([name.upper() for name in _GIVEN])
 #: Patterns by kind, in the order in which they are tried at one place. None can backtrack over a long run.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,8}+",
     "phone": r"(?<![0-9+])\+[0-9]{1,3}[ .-]?\(?[0-9]{1,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])",
     "address": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
     "card": r"(?<![0-9])(?:[0-9]{4}[ -]?){3}[0-9]{4}(?![0-9])",
-    "name": rf"(?<![\p{{L}}\p{{M}}])(?:{_ALL_NAMES}|{_ALL_NAMES.upper()})(?: (?:{_ALL_NAMES}|{_ALL_NAMES.upper()}))?(?![\p{{L}}\p{{M}}])",
+    # With the area code in brackets, as 3-3-4 digits, or with a leading 0 in pairs or after an area code.
+    "national phone": r"(?<![\p{L}0-9+]|[0-9][.,-])(?=[(0-9])(?:(?:[18][ .-]?)?\([0-9]{2,5}\)[ -]?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,2}|(?:[18][ .-])?[0-9]{3}(?:-[0-9]{3}-|\.[0-9]{3}\.| [0-9]{3}[ -])(?:[0-9]{4}|[0-9]{2}-[0-9]{2})"
+    r"|0[1-9](?:[ .-][0-9]{2}){4}|0[1-9][0-9]{1,3}[ /-][0-9]{3,4}[ -]?[0-9]{3,4})(?![\p{L}0-9]|[.,-][0-9])",
+    "name": rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{M}}])(?:{_one_of(_GIVEN)}{_END}(?:{_FAMILY}){{0,3}}|{_one_of(_WORD_NAMES)}(?:{_FAMILY}){{1,3}}|{_SHOUTED}(?: {_SHOUTED})?"
+    rf"|(?<=(?<!\p{{L}}){_one_of([*_TITLES, *_GREETINGS])}\.? ){_CAPITALISED}(?:{_FAMILY}){{0,3}}){_END}",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: Made-up family names are put together from these, by script.
+_SYLLABLES = {"latin": "ba den ko lin mar ner sol ter vin ras hel gor fen dal wes tol".split(), "cyrillic": "ба ден ко лин мар нер сол тер вин рас хел гор фен дал вес тол".split()}
 _LETTERS, _DIGITS = "bcdfghjklmnpqrst", "0123456789"
 
 
 def kind_of(found: Column) -> Column:
     """The kind of an entity, from the characters that only it has."""
     is_card = F.length(F.regexp_replace(found, "[^0-9]", "")) == 16
-    return (
-        F.when(found.contains("@"), "email").when(found.startswith("+"), "phone").when(is_card & ~found.contains("."), "card").when(found.rlike("^[0-9]"), "address").otherwise("name")
-    )
+    is_address = found.rlike(r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$")
+    numbers = F.when(found.startswith("+"), "phone").when(is_card & ~found.contains("."), "card").when(is_address, "address").when(found.rlike("^[(0-9]"), "phone")
+    return F.when(found.contains("@"), "email").otherwise(F.coalesce(numbers, F.lit("name")))
 
 
 def identity(kind: Column, found: Column) -> Column:
@@ -68,7 +117,11 @@ def _number(noise: Column, at: int, below: int) -> Column:
 
 
 def _renamed(found: Column, noise: Column, attempt: Column) -> Column:
-    """Each given name's replacement from its own list; later attempts join a second name with a hyphen."""
+    """Each given name's replacement from its own list; later attempts join a second name with a hyphen.
+
+    Other names become made-up ones, longer with each attempt, so that they never run out.
+    Initials change too, and particles such as "van" go.
+    """
 
     def one(name: Column, at: Column) -> Column:
         def pick(names: list[str], offset: int) -> Column:
@@ -79,9 +132,17 @@ def _renamed(found: Column, noise: Column, attempt: Column) -> Column:
             return F.when(attempt < 2, pick(names, 1)).otherwise(F.concat_ws("-", pick(names, 1), pick(names, 9)))
 
         lists = [(F.lower(name).isin(*(n.lower() for n in names)), new(names)) for names in NAMES.values()]
-        return reduce(lambda case, x: case.when(*x), lists[1:], F.when(*lists[0]))
+        digits = F.split(F.substring(noise, at * 16 + 1, F.least(attempt + 4, F.lit(16))), "")
+
+        def made_up(syllables: list[str]) -> Column:
+            return F.array_join(F.transform(digits, lambda d: F.element_at(F.array(*map(F.lit, syllables)), F.conv(d, 16, 10).cast("int") + 1)), "")
+
+        initial = F.concat(F.translate(digits[0], "0123456789abcdef", _LETTERS), F.lit("."))
+        other = F.when(name.endswith("."), initial).when(name.rlike(r"\p{IsCyrillic}"), made_up(_SYLLABLES["cyrillic"])).otherwise(made_up(_SYLLABLES["latin"]))
+        return reduce(lambda case, x: case.when(*x), lists[1:], F.when(*lists[0])).otherwise(other)
 
-    return F.array_join(F.transform(F.split(found, " "), one), " ")
+    words = F.filter(F.split(found, " "), lambda word: ~word.isin(*_PARTICLES))
+    return F.array_join(F.transform(words, one), " ")
 
 
 def surrogate(key: str, kind: Column, entity: Column, attempt: Column) -> Column:
@@ -129,11 +190,15 @@ def assign(entities: DataFrame, key: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """docs with personal data in the text replaced, and a column n_replaced.
 
-    Entities are e-mail addresses, phone numbers, IPv4 addresses, payment card
-    numbers and known given names. One entity has one replacement in every
+    Entities are e-mail addresses, international and common national phone
+    numbers, IPv4 addresses, payment card numbers, and names: known given names
+    with the capitalised words after them, and capitalised words after a title or
+    greeting. Not found are family names on their own or in capitals, unlisted
+    given names without a title, names in scripts without capitals, and national
+    phone numbers without separators or in other groupings. One entity has one replacement in every
     document and every way of writing it; different ones have different ones.
     The key decides which. Null texts stay null, with none replaced. There are as
-    many card, phone and name replacements as their length and lists allow.
+    many card, phone and given name replacements as their length and lists allow.
     """
     shared_dir(docs.sparkSession)
     # The row travels in one column, so that its names cannot clash with those used here.
