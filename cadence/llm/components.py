@@ -26,7 +26,7 @@ def components(links: DataFrame) -> DataFrame:
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     seen = None
     while True:
-        state = links.agg(F.count("*").alias("n"), F.sum("b").cast("decimal(38,0)").alias("low"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h")).first()
+        state = links.agg(F.count("*").alias("n"), F.sum(F.col("b").cast("decimal(38,0)")).alias("low"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h")).first()
         if state == seen:
             break
         seen = state

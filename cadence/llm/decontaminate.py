@@ -163,6 +163,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """docs without those that hold a benchmark item."""
-    found = find_items(docs, benchmark, similarity, id_col, text_col)
-    return docs.join(found.select(F.col("id").alias(id_col)).distinct(), id_col, "left_anti")
+    """docs without those that hold a benchmark item, decided by each row's text, whatever its id."""
+    text_key = F.sha2(F.col(text_col).cast("binary"), 256)
+    found = find_items(docs.select(text_key.alias("id"), F.col(text_col).alias("text")), benchmark, similarity, "id", "text").select("id").distinct()
+    rows = docs.select(F.struct("*").alias("row"), text_key.alias("id"))
+    return rows.join(found, "id", "left_anti").select("row.*")

@@ -137,10 +137,17 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, radius: int = 4, id_
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 4, radius: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """docs without those that are near copies of a document with a smaller id.
+    """One row of docs for each group of near copies: that with the smallest id.
 
-    Rows without an id stay, and so do rows that repeat the kept one's id.
+    Rows without an id come last. Of rows with the same id and text one stays.
     """
-    groups = simhash_groups(docs, shingle_words, radius, id_col, text_col)
-    copies = groups.where(F.col("id") != F.col("component")).select(F.col("id").alias(id_col)).distinct()
-    return docs.join(copies, id_col, "left_anti")
+    shared_dir(docs.sparkSession)
+    key = F.xxhash64(id_col, text_col)
+    order = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), key.alias("key"))
+    found = fingerprints(docs.select(order.alias("id"), F.col(text_col).alias("text")), shingle_words, "id", "text")
+    firsts = found.groupBy("fp").agg(F.min("id").alias("first")).checkpoint()
+    reached = components(near_links(firsts.select(F.col("fp").alias("node"), "fp").repartition("fp"), radius))
+    groups = firsts.withColumnRenamed("fp", "node").join(reached, "node", "left").groupBy(F.coalesce("component", "node").alias("group"))
+    kept = groups.agg(F.min("first").alias("first")).select(F.col("first.key").alias("key"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

@@ -140,6 +140,17 @@ def test_cut_items_count_for_the_text_that_holds_them(spark):
     assert sorted(r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark).collect()) == [0, 2, 4]
 
 
+def test_rows_are_dropped_whatever_their_id(spark):
+    rng = np.random.default_rng(7)
+    item, one, two, three = (_prose(rng, 60) for _ in range(4))
+    schema = "doc_id long, text string"
+    benchmark = spark.createDataFrame([(0, item)], "item_id long, text string")
+    docs = spark.createDataFrame([(None, item), (None, one), (1, item), (1, two), (2, None)], schema)
+    assert {tuple(r) for r in decontaminate.drop_contaminated(docs, benchmark).collect()} == {(None, one), (1, two), (2, None)}
+    docs = spark.createDataFrame([(None, one), (5, one), (5, one), (5, two), (7, two), (None, three), (None, three)], schema)
+    assert sorted(map(tuple, simhash.drop_near_copies(docs).collect()), key=str) == sorted([(5, one), (5, two), (None, three)], key=str)
+
+
 def test_fill_comes_closest():
     rng = np.random.default_rng(4)
     for _ in range(50):
