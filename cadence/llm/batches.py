@@ -39,10 +39,10 @@ def map_rows(rows: DataFrame, per_row: Callable[..., Iterable[tuple]], schema: s
     return rows.mapInArrow(run, schema)
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, **options: str) -> DataFrame:
     """rows written as Parquet to the shared folder and read again: cuts lineage as a checkpoint does, in fewer bytes."""
     path = run_dir(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 

@@ -10,7 +10,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadence.llm import decontaminate, license_scan, packing, quality, repeats, secret_scan, simhash, surrogates, token_counts, vector_dedup
+from cadence.llm import (
+    best_fit,
+    decontaminate,
+    lexical_search,
+    license_scan,
+    packing,
+    quality,
+    repeats,
+    resampling,
+    secret_scan,
+    simhash,
+    surrogates,
+    token_counts,
+    vector_dedup,
+)
 
 SEQUENCE_TOKENS = 2048
 
@@ -86,3 +100,21 @@ def surrogate_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents with personal data replaced, under the key that cadence.surrogate.key sets."""
     key = spark.conf.get("cadence.surrogate.key", "cadence")
     return surrogates.replace_personal_data(table(spark, base_dir, "documents"), key).select("doc_id", "text", "n_replaced")
+
+
+def whole_document_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document lies among training sequences when only those longer than a sequence are cut."""
+    packed = best_fit.pack_whole(table(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS)
+    return packed.withColumnRenamed("id", "doc_id")
+
+
+def target_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How close each document's wording comes to the benchmark's, and which twentieth is drawn by it."""
+    rated = resampling.resample(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+    return rated.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank")
+
+
+def best_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by rare words."""
+    found = lexical_search.search(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+    return found.withColumnsRenamed({"item": "item_id", "id": "doc_id"}).select("item_id", "rank", "doc_id", "score")
