@@ -5,11 +5,12 @@ Only column functions are used, so everything runs inside Spark's own operators.
 
 from __future__ import annotations
 
-from functools import reduce
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadence.llm.batches import stored
 from cadence.session import shared_dir
 
 #: Given names by script and gender; each is replaced by another of its list.
@@ -65,7 +66,7 @@ _FAMILY = rf" (?:\p{{Lu}}\. )?(?:{_one_of(_PARTICLES)} ){{0,2}}{_CAPITALISED}"
 _SHOUTED = _one_of([name.upper() for name in _GIVEN])
 #: Patterns by kind, in the order in which they are tried at one place. None can backtrack over a long run.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++){1,8}+",
+    "email": r"(?<![A-Za-z0-9._%+-])(?=[._%+-]*+[A-Za-z0-9])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "phone": r"(?<![0-9+])\+[0-9]{1,3}[ .-]?\(?[0-9]{1,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])",
     "address": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
     "card": r"(?<![0-9])(?:[0-9]{4}[ -]?){3}[0-9]{4}(?![0-9])",
@@ -76,9 +77,12 @@ PATTERNS = {
     rf"|(?<=(?<!\p{{L}}){_one_of([*_TITLES, *_GREETINGS])}\.? ){_CAPITALISED}(?:{_FAMILY}){{0,3}}){_END}",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
-#: Made-up family names are put together from these, by script.
-_SYLLABLES = {"latin": "ba den ko lin mar ner sol ter vin ras hel gor fen dal wes tol".split(), "cyrillic": "ба ден ко лин мар нер сол тер вин рас хел гор фен дал вес тол".split()}
-_LETTERS, _DIGITS = "bcdfghjklmnpqrst", "0123456789"
+#: Made-up family names are five syllables, each a consonant and a vowel of these, by script.
+_SYLLABLES = {"latin": ("bdfghklmnprstvwz", "aeio"), "cyrillic": ("бвгдзклмнпрстфхш", "аеио")}
+_ALPHABETS = ("abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя")
+_LETTERS = "bcdfghjklmnpqrst"
+#: A mention that makes up more than this share of all is common; there can be no more of them than its inverse.
+COMMON_SHARE = 1 / 10_000
 
 
 def kind_of(found: Column) -> Column:
@@ -89,95 +93,110 @@ def kind_of(found: Column) -> Column:
     return F.when(found.contains("@"), "email").otherwise(F.coalesce(numbers, F.lit("name")))
 
 
-def identity(kind: Column, found: Column) -> Column:
-    """What mentions of one entity have in common: digits alone for numbers, lower case for the rest."""
-    return F.when(kind.isin("phone", "card"), F.regexp_replace(found, "[^0-9]", "")).otherwise(F.lower(found))
+def _noise(key: str, *parts: Column) -> Column:
+    return F.sha2(F.concat_ws("\x1f", F.lit(key), *parts), 256)
 
 
-def _noise(key: str, kind: Column, entity: Column, attempt: Column) -> Column:
-    return F.sha2(F.concat_ws("\x1f", F.lit(key), kind, entity, attempt.cast("string")), 512)
+def _number(noise: Column, at: int, digits: int) -> Column:
+    return F.conv(F.substring(noise, at, digits), 16, 10).cast("long")
 
 
-def _shaped(like: Column, noise: Column) -> Column:
-    """like with each letter and digit replaced by the next of its class that noise gives; the rest stays."""
-    digits = F.translate(noise, "abcdef", "012345")
-    letters = F.translate(noise, "0123456789abcdef", _LETTERS)
+# Numbers ------------------------------------------------------------------------
 
-    def step(done: Column, char: Column) -> Column:
-        at = F.pmod(done["n"], F.lit(128)) + 1
-        digit, letter = F.substring(digits, at, F.lit(1)), F.substring(letters, at, F.lit(1))
-        new = F.when(char.rlike("[0-9]"), digit).when(char.rlike("[a-z]"), letter).when(char.rlike("[A-Z]"), F.upper(letter))
-        return F.struct(F.concat(done["text"], F.coalesce(new, char)).alias("text"), (done["n"] + new.isNotNull().cast("int")).alias("n"))
 
-    return F.aggregate(F.split(like, ""), F.struct(F.lit("").alias("text"), F.lit(0).alias("n")), step)["text"]
+def _mixed(key: str, kind: Column, left: Column, right: Column, left_size: Column, right_size: Column) -> Column:
+    """(left, right), below their sizes, after keyed rounds that lead no two pairs to the same one.
 
+    Each round adds to one half what the key makes of the other, so every step could be undone.
+    """
 
-def _number(noise: Column, at: int, below: int) -> Column:
-    return F.pmod(F.conv(F.substring(noise, at, 8), 16, 10).cast("long"), F.lit(below)).cast("int")
+    def turn(pair: Column, at: Column) -> Column:
+        added = _number(_noise(key, kind, at.cast("string"), pair["right"].cast("string")), 1, 14)
+        moved = F.pmod(pair["left"] + added, pair["left_size"])
+        return F.struct(pair["right"].alias("left"), moved.alias("right"), pair["right_size"].alias("left_size"), pair["left_size"].alias("right_size"))
 
+    start = F.struct(left.alias("left"), right.alias("right"), left_size.alias("left_size"), right_size.alias("right_size"))
+    return F.aggregate(F.array(*map(F.lit, range(6))), start, turn)
 
-def _renamed(found: Column, noise: Column, attempt: Column) -> Column:
-    """Each given name's replacement from its own list; later attempts join a second name with a hyphen.
 
-    Other names become made-up ones, longer with each attempt, so that they never run out.
-    Initials change too, and particles such as "van" go.
-    """
+def new_digits(key: str, kind: Column, digits: Column) -> Column:
+    """As many digits, different for different ones."""
+    half = F.floor(F.length(digits) / 2).cast("int")
+    rest = F.length(digits) - half
+    size = lambda n: F.pow(F.lit(10.0), n).cast("long")
+    pair = _mixed(key, F.concat_ws("/", kind, half, rest), F.substring(digits, F.lit(1), half).cast("long"), F.substring(digits, half + 1, rest).cast("long"), size(half), size(rest))
+    return F.concat(F.lpad(pair["left"].cast("string"), half, F.lit("0")), F.lpad(pair["right"].cast("string"), rest, F.lit("0")))
+
+
+def new_address(key: str, found: Column) -> Column:
+    """Another IPv4 address, different for different ones."""
+    part = [F.split(found, r"\.")[i].cast("long") for i in range(4)]
+    pair = _mixed(key, F.lit("address"), part[0] * 256 + part[1], part[2] * 256 + part[3], F.lit(65536).cast("long"), F.lit(65536).cast("long"))
+    return F.concat_ws(".", *(F.floor(pair[half] / 256) if high else pair[half] % 256 for half in ("left", "right") for high in (True, False)))
+
+
+def spaced_like(found: Column, digits: Column) -> Column:
+    """digits with the separators of the mention."""
+
+    def step(done: Column, char: Column) -> Column:
+        digit = char.rlike("[0-9]")
+        text = F.concat(done["text"], F.when(digit, F.substring(digits, done["n"] + 1, F.lit(1))).otherwise(char))
+        return F.struct(text.alias("text"), (done["n"] + digit.cast("int")).alias("n"))
+
+    return F.aggregate(F.split(found, ""), F.struct(F.lit("").alias("text"), F.lit(0).alias("n")), step)["text"]
 
-    def one(name: Column, at: Column) -> Column:
-        def pick(names: list[str], offset: int) -> Column:
-            place = F.conv(F.substring(noise, at * 16 + offset, F.lit(8)), 16, 10).cast("long")
-            return F.element_at(F.array(*map(F.lit, names)), (F.pmod(place, F.lit(len(names))) + 1).cast("int"))
 
-        def new(names: list[str]) -> Column:
-            return F.when(attempt < 2, pick(names, 1)).otherwise(F.concat_ws("-", pick(names, 1), pick(names, 9)))
+# Names and addresses of mail -----------------------------------------------------
 
-        lists = [(F.lower(name).isin(*(n.lower() for n in names)), new(names)) for names in NAMES.values()]
-        digits = F.split(F.substring(noise, at * 16 + 1, F.least(attempt + 4, F.lit(16))), "")
 
-        def made_up(syllables: list[str]) -> Column:
-            return F.array_join(F.transform(digits, lambda d: F.element_at(F.array(*map(F.lit, syllables)), F.conv(d, 16, 10).cast("int") + 1)), "")
+def listed_names(key: str) -> list[tuple[str, str]]:
+    """(name, new) in lower case: given names and initials, each followed by the next of its list in an order that the key makes."""
+    lists = [*([name.lower() for name in names] for names in NAMES.values()), *([f"{letter}." for letter in letters] for letters in _ALPHABETS)]
+    new = {}
+    for names in lists:
+        order = sorted(dict.fromkeys(names), key=lambda name: sha256(f"{key}\x1f{name}".encode()).digest())
+        new |= {name: follower for name, follower in zip(order, order[1:] + order[:1]) if name not in new}
+    return list(new.items())
 
-        initial = F.concat(F.translate(digits[0], "0123456789abcdef", _LETTERS), F.lit("."))
-        other = F.when(name.endswith("."), initial).when(name.rlike(r"\p{IsCyrillic}"), made_up(_SYLLABLES["cyrillic"])).otherwise(made_up(_SYLLABLES["latin"]))
-        return reduce(lambda case, x: case.when(*x), lists[1:], F.when(*lists[0])).otherwise(other)
 
-    words = F.filter(F.split(found, " "), lambda word: ~word.isin(*_PARTICLES))
-    return F.array_join(F.transform(words, one), " ")
+def made_up_name(name: Column, noise: Column) -> Column:
+    """A family name in the script of name."""
 
+    def of(script: str) -> Column:
+        consonants, vowels = _SYLLABLES[script]
+        place = lambda i: _number(noise, 1 + 2 * i, 2)
+        pick = lambda letters, at: F.substring(F.lit(letters), (F.pmod(at, F.lit(len(letters))) + 1).cast("int"), F.lit(1))
+        return F.concat(*(F.concat(pick(consonants, place(i)), pick(vowels, F.floor(place(i) / 16))) for i in range(5)))
 
-def surrogate(key: str, kind: Column, entity: Column, attempt: Column) -> Column:
-    """The replacement of an entity, in the form that identity() has."""
-    noise = _noise(key, kind, entity, attempt)
-    address = F.concat_ws(".", *(1 + _number(noise, 1 + 8 * i, 254) for i in range(4)))
-    ending = F.regexp_extract(entity, r"\.[^.]*$", 0)
-    email = F.concat(_shaped(F.substring(entity, F.lit(1), F.length(entity) - F.length(ending)), noise), ending)
-    return F.when(kind == "email", email).when(kind == "address", address).when(kind == "name", F.lower(_renamed(entity, noise, attempt))).otherwise(_shaped(entity, noise))
+    return F.when(name.rlike(r"\p{IsCyrillic}"), of("cyrillic")).otherwise(of("latin"))
 
 
-def in_form_of(kind: Column, found: Column, new: Column) -> Column:
-    """new written as the mention was: its separators for numbers, its case for the rest."""
+def made_up_mail(mail: Column, noise: Column, attempt: int) -> Column:
+    """mail with new letters and digits up to its last dot, and with `attempt` letters more."""
+    digits, letters = F.translate(noise, "abcdef", "012345"), F.translate(noise, "0123456789abcdef", _LETTERS)
 
     def step(done: Column, char: Column) -> Column:
-        digit = char.rlike("[0-9]")
-        text = F.concat(done["text"], F.when(digit, F.substring(new, done["n"] + 1, F.lit(1))).otherwise(char))
-        return F.struct(text.alias("text"), (done["n"] + digit.cast("int")).alias("n"))
+        at = F.pmod(done["n"], F.lit(64)) + 1
+        new = F.when(char.rlike("[0-9]"), F.substring(digits, at, F.lit(1))).when(char.rlike("[a-z]"), F.substring(letters, at, F.lit(1)))
+        return F.struct(F.concat(done["text"], F.coalesce(new, char)).alias("text"), (done["n"] + new.isNotNull().cast("int")).alias("n"))
 
-    spaced = F.aggregate(F.split(found, ""), F.struct(F.lit("").alias("text"), F.lit(0).alias("n")), step)["text"]
-    titled = F.array_join(F.transform(F.split(F.initcap(new), "-"), lambda part: F.initcap(part)), "-")
-    cased = F.when(found == F.upper(found), F.upper(new)).when(kind == "name", titled).otherwise(new)
-    return F.when(kind.isin("phone", "card"), spaced).otherwise(cased)
+    ending = F.regexp_extract(mail, r"\.[^.]*$", 0)
+    shape = F.concat(F.lit("x" * attempt), F.substring(mail, F.lit(1), F.length(mail) - F.length(ending)))
+    return F.concat(F.aggregate(F.split(shape, ""), F.struct(F.lit("").alias("text"), F.lit(0).alias("n")), step)["text"], ending)
 
 
 def assign(entities: DataFrame, key: str) -> DataFrame:
     """(kind, entity, new) with a different replacement for each entity, and none that is itself an entity.
 
     All entities take their first choice; of those that clash, all but the first
-    in order of a hash try again, until none is left.
+    in order of a hash try again, until none is left. Mail gets longer with each
+    attempt, and there are far more made-up names than real ones, so this ends.
     """
     settled, waiting, attempt = None, entities, 0
     while settled is None or not waiting.isEmpty():
-        tried = waiting.select("kind", "entity", surrogate(key, F.col("kind"), F.col("entity"), F.lit(attempt)).alias("new"))
-        first = tried.groupBy("kind", "new").agg(F.min_by("entity", F.struct(F.xxhash64("entity"), "entity")).alias("entity"))
+        noise = _noise(key, F.col("kind"), F.col("entity"), F.lit(str(attempt)))
+        new = F.when(F.col("kind") == "email", made_up_mail(F.col("entity"), noise, attempt)).otherwise(made_up_name(F.col("entity"), noise))
+        first = waiting.select("kind", "entity", new.alias("new")).groupBy("kind", "new").agg(F.min_by("entity", F.struct(F.xxhash64("entity"), "entity")).alias("entity"))
         taken = entities.select("kind", F.col("entity").alias("new"))
         taken = taken if settled is None else taken.union(settled.select("kind", "new"))
         fresh = first.join(taken, ["kind", "new"], "left_anti").select("kind", "entity", "new")
@@ -187,31 +206,64 @@ def assign(entities: DataFrame, key: str) -> DataFrame:
     return settled
 
 
+def cased_like(found: Column, new: Column) -> Column:
+    """new in capitals, or with capitals first in a name, as the mention has them."""
+    return F.when(found == F.upper(found), F.upper(new)).when(found.contains("@"), new).otherwise(F.initcap(new))
+
+
+def replacements(mentions: DataFrame, key: str) -> DataFrame:
+    """(found, new, times) for the distinct mentions (found, times)."""
+    told = mentions.withColumn("kind", kind_of(F.col("found")))
+    digits = F.regexp_replace("found", "[^0-9]", "")
+    number = F.when(F.col("kind") == "address", new_address(key, F.col("found"))).otherwise(spaced_like(F.col("found"), new_digits(key, F.col("kind"), digits)))
+    numbers = told.where(~F.col("kind").isin("email", "name")).select("found", number.alias("new"), "times")
+    # Every word of a name has its own replacement, so that a person keeps it where only one name is given.
+    words = F.filter(F.split(F.lower("found"), " "), lambda word: ~word.isin(*_PARTICLES))
+    parts = told.where(F.col("kind").isin("email", "name")).select("found", "times", "kind", F.posexplode(F.when(F.col("kind") == "name", words).otherwise(F.array(F.lower("found")))).alias("at", "entity"))
+    given = mentions.sparkSession.createDataFrame([("name", *pair) for pair in listed_names(key)], "kind string, entity string, listed string")
+    parts = parts.join(F.broadcast(given), ["kind", "entity"], "left").checkpoint()
+    chosen = assign(parts.where("listed is null").select("kind", "entity").distinct().checkpoint(), key)
+    known = parts.where("listed is not null").select("found", "times", "at", F.col("listed").alias("new"))
+    known = known.union(parts.where("listed is null").join(chosen, ["kind", "entity"]).select("found", "times", "at", "new"))
+    joined = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "new"))), lambda part: part["new"]), " ")
+    others = known.groupBy("found", "times").agg(joined.alias("new")).select("found", cased_like(F.col("found"), F.col("new")).alias("new"), "times")
+    return numbers.union(others).checkpoint()
+
+
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
-    """docs with personal data in the text replaced, and a column n_replaced.
+    """docs with personal data in the text replaced, and a column n_replaced, which takes the place of one of that name.
 
     Entities are e-mail addresses, international and common national phone
     numbers, IPv4 addresses, payment card numbers, and names: known given names
     with the capitalised words after them, and capitalised words after a title or
     greeting. Not found are family names on their own or in capitals, unlisted
     given names without a title, names in scripts without capitals, and national
-    phone numbers without separators or in other groupings. One entity has one replacement in every
-    document and every way of writing it; different ones have different ones.
-    The key decides which. Null texts stay null, with none replaced. There are as
-    many card, phone and given name replacements as their length and lists allow.
+    phone numbers without separators or in other groupings.
+
+    One entity has one replacement in every document and every way of writing it,
+    and different ones have different ones; the key decides which. Given names
+    become others of their script and gender, family names made-up ones, each word
+    by itself; particles such as "van" go. Numbers keep their length and
+    separators; of 10**n numbers with n digits about one stays as it is. Null
+    texts stay null, with none replaced. Repeated rows are treated alike.
     """
     shared_dir(docs.sparkSession)
     # The row travels in one column, so that its names cannot clash with those used here.
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"))
-    holds = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
-    clean = rows.where(~holds).select(F.col("row").withField("n_replaced", F.lit(0)).alias("row"))
-    found = rows.where(holds).select("row", "text", F.regexp_extract_all("text", F.lit(ANY), F.lit(0)).alias("found"), F.sha2(F.col("text").cast("binary"), 256).alias("text_key"))
-    mentions = found.select("text_key", F.explode(F.array_distinct("found")).alias("found")).distinct()
-    mentions = mentions.withColumn("kind", kind_of(F.col("found"))).withColumn("entity", identity(F.col("kind"), F.col("found"))).checkpoint()
-    chosen = assign(mentions.select("kind", "entity").distinct().checkpoint(), key)
-    written = mentions.join(chosen, ["kind", "entity"]).select("text_key", "found", in_form_of(F.col("kind"), F.col("found"), F.col("new")).alias("new"))
-    maps = written.groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("found", "new"))).alias("new"))
+    found = F.coalesce(F.regexp_extract_all(text_col, F.lit(ANY), F.lit(0)), F.array().cast("array<string>"))
+    rows = stored(docs.select(F.struct(*docs.columns).alias("row"), found.alias("found")))
+    mentions = rows.select(F.explode("found").alias("found")).groupBy("found").agg(F.count("*").alias("times"))
+    new = replacements(mentions, key)
+    common = F.col("times") > COMMON_SHARE * (new.agg(F.sum("times")).first()[0] or 0)
+    text = F.col(f"row.`{text_col}`")
+    private = rows.where(F.size("found") > 0).select("row", "found", text.alias("text"), F.sha2(text.cast("binary"), 256).alias("text_key"))
+    wanted = private.select("text_key", F.explode(F.array_distinct("found")).alias("found")).distinct()
+    # Mentions that very many texts share would fill one task of a join, so theirs are sent to all tasks.
+    wanted = wanted.join(F.broadcast(new.where(common).select("found", "new")), "found", "left")
+    rare = wanted.where("new is null").drop("new").join(new.where(~common).select("found", "new"), "found")
+    maps = wanted.where("new is not null").select("text_key", "found", "new").union(rare.select("text_key", "found", "new"))
+    maps = maps.groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("found", "new"))).alias("new"))
     fill = F.transform("found", lambda x: F.element_at("new", x))
     pieces = F.zip_with(F.split("text", ANY, -1), fill, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
     row = F.col("row").withField(text_col, F.array_join(pieces, "")).withField("n_replaced", F.size("found"))
-    return clean.union(found.join(maps, "text_key").select(row.alias("row"))).select("row.*")
+    clean = rows.where(F.size("found") == 0).select(F.col("row").withField("n_replaced", F.lit(0)).alias("row"))
+    return clean.union(private.join(maps, "text_key").select(row.alias("row"))).select("row.*")
