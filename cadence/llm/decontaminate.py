@@ -27,62 +27,91 @@ def words_of(text: bytes) -> list[bytes]:
 class ItemIndex:
     """Benchmark items under repeated samples of their random-walk embedding.
 
-    A walk reads a sequence of words: at each step it puts out the word it stands
-    on, and a random bit of that word and step says whether it moves on. Two
-    sequences with few edits between them soon fall into step again, so their
-    outputs differ in few places. Each repetition walks with bits of its own,
-    samples some of the outputs as a key, and starts at another point of the
-    item, so that an edit spoils few of the keys. A document's window is tried
-    from each word where all but one of the next words occur in the benchmark,
-    and is given up at the first sampled output that no item has there.
+    A walk reads a window of words: at each step it puts out the word it stands
+    on, and a random bit of that word and step says whether it moves on; past the
+    window's end it puts out nothing. Two windows with few edits between them soon
+    fall into step again, so their outputs differ in few places. Items are grouped
+    by size, and windows are as long as the group's shortest items. Each
+    repetition walks with bits of its own, samples some of the outputs as a key,
+    and starts further into the item, so that an edit spoils few of the keys. A
+    document's window is tried from each word that some item has too, followed by
+    the same word there at once or after one more, and is given up at the first
+    sampled output that no item has.
     """
 
-    AHEAD = 6
+    #: Entries of the table of hashed word pairs.
+    PAIRS = 1 << 22
 
-    def __init__(self, items: list[tuple[object, bytes]], repetitions: int = 20, steps: int = 14, sampled: int = 8, similarity: float = SIMILARITY, seed: int = 1):
+    def __init__(self, items: list[tuple[object, bytes]], repetitions: int = 24, sampled: int = 4, similarity: float = SIMILARITY, seed: int = 1):
         rng = np.random.default_rng(seed)
         self.similarity = similarity
         self.items = [(ident, words) for ident, text in items if (words := words_of(text or b""))]
         self.number = {w: i for i, w in enumerate(dict.fromkeys(w for _, ws in self.items for w in ws), 1)}
-        self.coded = [np.array([self.number[w] for w in ws], np.int32) for _, ws in self.items]
+        self.coded = [np.array([self.number[w] for w in ws], np.int64) for _, ws in self.items]
         self.marks = [{w: sum(1 << i for i in np.flatnonzero(c == w).tolist()) for w in set(c.tolist())} for c in self.coded]
-        self.common = min([self.AHEAD - 1, *map(len, self.coded)])
-        self.steps, self.walks = steps, []
+        self.paired, self.alone = np.zeros(self.PAIRS, bool), np.zeros(len(self.number) + 1, bool)
+        groups: dict[int, list[int]] = {}
+        for i, words in enumerate(self.coded):
+            groups.setdefault(1 << len(words).bit_length() - 1, []).append(i)
+            for apart in (1, 2):
+                self.paired[self._pair(words, apart)] = True
+            self.alone[words[: len(words) < 3]] = True
+        self.steps, self.walks = max(groups, default=1) * 3 // 2, []
         for r in range(repetitions):
-            moves = rng.integers(0, 2, (steps, len(self.number) + 1)).astype(np.int64)
-            picked = {0, *rng.choice(np.arange(1, steps), sampled - 1, replace=False).tolist()}
-            factor = rng.integers(1, 2**62, steps) * 2 + 1
-            known = {t: np.zeros(len(self.number) + 1, bool) for t in picked}
-            keys: dict[int, list[tuple[int, int]]] = {}
-            for i, words in enumerate(self.coded):
-                start = at = max(0, len(words) - steps // 2) * r // repetitions
-                key = 0
-                for t in range(steps):
-                    word = words[at] if at < len(words) else 0
-                    if t in picked and word:
-                        known[t][word] = True
-                        key += int(word) * int(factor[t])
-                    elif t in picked:
-                        known[t][0] = True
-                    at += moves[t, word]
-                keys.setdefault((key + 2**63) % 2**64 - 2**63, []).append((i, start))
-            self.walks.append((moves, factor, known, np.array(sorted(keys), np.int64), keys))
+            moves = rng.integers(0, 2**63, len(self.number) + 1).astype(np.uint64)
+            self.walks += [self._walk(size, members, r / repetitions, moves, sampled, rng) for size, members in groups.items()]
+
+    @staticmethod
+    def _moved(moves: np.ndarray, words: np.ndarray, step: int) -> np.ndarray:
+        return (moves[words] >> np.uint64(step % 63) & np.uint64(1)).astype(np.int64)
+
+    def _pair(self, words: np.ndarray, apart: int) -> np.ndarray:
+        """Where each word's pair with the word `apart` after it stands in the table."""
+        first, second = words[: max(0, len(words) - apart)].astype(np.uint64), words[apart:].astype(np.uint64)
+        return (first * np.uint64(0x9E3779B97F4A7C15) + second * np.uint64(0xC2B2AE3D27D4EB4F + 2 * apart)) >> np.uint64(42)
+
+    def _walk(self, size: int, members: list[int], shift: float, moves: np.ndarray, sampled: int, rng: np.random.Generator) -> tuple:
+        steps = size * 3 // 2
+        # An early second sample ends most walks after a few steps.
+        second = np.arange(1, steps)[:3]
+        early = rng.choice(second, min(1, len(second)), replace=False)
+        later = np.setdiff1d(np.arange(1, steps), early)
+        picked = [0, *sorted([*early.tolist(), *rng.choice(later, min(sampled - 2, len(later)), replace=False).tolist()])]
+        factors = dict(zip(picked, (rng.integers(1, 2**62, len(picked)) * 2 + 1).tolist()))
+        start = np.array([int(len(self.coded[i]) / 3 * shift) for i in members])
+        ends = np.minimum(start + size, [len(self.coded[i]) for i in members])
+        joined = np.concatenate([*(self.coded[i] for i in members), np.zeros(steps, np.int64)])
+        base = np.cumsum([0, *(len(self.coded[i]) for i in members[:-1])])
+        at, key, known = start.copy(), np.zeros(len(members), np.int64), {}
+        for t in range(picked[-1] + 1):
+            word = np.where(at < ends, joined[base + at], 0)
+            if t in factors:
+                known[t] = np.zeros(len(self.number) + 1, bool)
+                known[t][word] = True
+                key += word * factors[t]
+            at += self._moved(moves, word, t)
+        placed: dict[int, list[tuple[int, int]]] = {}
+        for k, i, offset in zip(key.tolist(), members, start.tolist()):
+            placed.setdefault(k, []).append((i, offset))
+        return size, moves, factors, known, np.array(sorted(placed), np.int64), placed
 
     def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """(item, word where its window starts, word that matched); words ends with as many zeros as a walk has steps."""
-        total = np.r_[0, np.cumsum(words > 0)]
-        likely = np.flatnonzero(total[self.AHEAD : len(words) - self.steps + self.AHEAD] - total[: len(words) - self.steps] >= self.common)
-        for moves, factor, known, keys, placed in self.walks:
-            start = likely
-            at, key = likely, np.zeros(len(likely), np.int64)
-            for t in range(self.steps):
-                word = words[at]
-                if t in known:
+        near, far = self.paired[self._pair(words, 1)], self.paired[self._pair(words, 2)]
+        follows = np.r_[near, False] | np.r_[far, False, False]
+        likely = np.flatnonzero((words > 0) & (follows | self.alone[words]))
+        for size, moves, factors, known, keys, placed in self.walks:
+            start = likely[known[0][words[likely]]]
+            at, key = start, np.zeros(len(start), np.int64)
+            for t in range(max(factors) + 1):
+                word = words[at] if t < size else np.where(at - start < size, words[at], 0)
+                if t in factors:
                     keep = known[t][word]
                     start, at, word = start[keep], at[keep], word[keep]
-                    key = key[keep] + word * factor[t]
-                at = at + moves[t, word]
-            for s, k in zip(start[np.isin(key, keys)].tolist(), key[np.isin(key, keys)].tolist()):
+                    key = key[keep] + word * factors[t]
+                at = at + self._moved(moves, word, t)
+            hit = np.isin(key, keys)
+            for s, k in zip(start[hit].tolist(), key[hit].tolist()):
                 for item, offset in placed[k]:
                     yield item, s - offset, s
 
@@ -97,7 +126,10 @@ class ItemIndex:
         last, everything = 1 << n - 1, (1 << n) - 1
         rises, falls, edits = everything, 0, n
         least = n
-        for word in words[max(0, start - slack) : max(0, start + n + slack)].tolist():
+        window = words[max(0, start - slack) : max(0, start + n + slack)].tolist()
+        if len(marks.keys() & {*window}) < len(marks) - slack:
+            return n  # an edit removes one word at most, so this is no near copy
+        for word in window:
             same = marks.get(word, 0)
             across = ((same & rises) + rises ^ rises) | same
             up, down = falls | ~(across | rises) & everything, rises & across
@@ -140,13 +172,13 @@ def find_items(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     def search(items: list[tuple[object, bytes]]) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = ItemIndex(items, similarity=similarity)
-            gap = np.zeros(index.steps, np.int32)
+            end = np.zeros(index.steps + 1, np.int64)
             for batch in batches:
                 for at in range(0, batch.num_rows, 512):
                     part = batch.slice(at, 512)
-                    coded = [np.r_[np.fromiter(map(index.number.get, words_of(text), repeat(0)), np.int32), gap] for text in part["text"].to_pylist()]
+                    coded = [np.r_[np.fromiter(map(index.number.get, words_of(text), repeat(0)), np.int64), 0] for text in part["text"].to_pylist()]
                     first = np.cumsum([0, *map(len, coded[:-1])])
-                    rows = [(part["id"][t].as_py(), index.items[i][0], e, 1 - e / len(index.coded[i])) for t, i, e in index.found(np.concatenate(coded), first)]
+                    rows = [(part["id"][t].as_py(), index.items[i][0], e, 1 - e / len(index.coded[i])) for t, i, e in index.found(np.concatenate([*coded, end]), first)]
                     if rows:
                         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), out.types)], schema=out)
 
