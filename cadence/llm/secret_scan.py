@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -53,7 +54,7 @@ def linked_spans(text: str, kinds: set[str], known: list[tuple[str, int, int]],
     """Weak candidates whose scope, reach code points to either side, completes a credential.
 
     An identifier needs a secret value in its scope, a value an identifier, and
-    an endpoint both. Each part looks the others up in sorted lists of starts.
+    an endpoint both. Parts are compared as whole intervals, through sorted lists.
     Candidates inside certain spans are left out, as those tell more.
     """
     weak = [(kind, part, m.start(), m.end()) for kind, (part, pattern) in WEAK.items() if kind in kinds for m in pattern.finditer(text)]
@@ -64,15 +65,16 @@ def linked_spans(text: str, kinds: set[str], known: list[tuple[str, int, int]],
     for _, end in taken:
         ends.append(max(ends[-1], end))
     weak = [w for w in weak if ends[bisect_left(taken, (w[3],))] <= w[2]]
-    starts: dict[str, list[int]] = {"who": [], "what": [], "where": []}
-    for part, start in [(PART_OF_CERTAIN[k], s) for k, s, _ in known] + [(part, s) for _, part, s, _ in weak]:
-        starts[part].append(start)
-    for places in starts.values():
-        places.sort()
+    parts: dict[str, list[tuple[int, int]]] = {"who": [], "what": [], "where": []}
+    for part, start, end in [(PART_OF_CERTAIN[k], s, e) for k, s, e in known] + [w[1:] for w in weak]:
+        parts[part].append((start, end))
+    # By start, with the furthest end up to there, so that a long part reaches as far as its last character.
+    reached = {part: (sorted(spans), list(accumulate((e for _, e in sorted(spans)), max))) for part, spans in parts.items()}
 
     def near(part: str, start: int, end: int) -> bool:
-        at = bisect_left(starts[part], start - reach)
-        return at < len(starts[part]) and starts[part][at] <= end + reach
+        spans, ends = reached[part]
+        before = bisect_left(spans, (end + reach + 1,))
+        return before > 0 and ends[before - 1] >= start - reach
 
     needs = {"who": ("what",), "what": ("who",), "where": ("who", "what")}
     return [(kind, start, end) for kind, part, start, end in weak if all(near(p, start, end) for p in needs[part])]

@@ -131,6 +131,36 @@ def test_benchmark_items_are_found_despite_edits(spark):
     assert decontaminate.find_items(_docs(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def _edits(item, words):
+    """Fewest word edits between the item and any run of words, by the full table."""
+    row = np.arange(len(item) + 1)
+    least = len(item)
+    for word in words:
+        new = np.zeros_like(row)
+        for i, other in enumerate(item, 1):
+            new[i] = min(row[i - 1] + (word != other), row[i] + 1, new[i - 1] + 1)
+        row, least = new, min(least, new[-1])
+    return least
+
+
+@pytest.mark.parametrize("size", [5, 8, 10, 15, 30, 60])
+def test_edited_items_of_any_size_are_found(size):
+    rng = np.random.default_rng(size)
+    items = [_prose(rng, size).split() for _ in range(100)]
+    index = decontaminate.ItemIndex([(i, " ".join(item).encode()) for i, item in enumerate(items)])
+    texts = []
+    for i, item in enumerate(items):
+        words = list(item)
+        for at in sorted(rng.choice(size, size // 5, replace=False), reverse=True):
+            words[at : at + 1] = [[f"new{at}"], [], [f"new{at}", words[at]]][i % 3]
+        texts.append([*_prose(rng, 15).split(), *words, *_prose(rng, 15).split()])
+    coded = [np.array([*(index.number.get(w.encode(), 0) for w in words), 0]) for words in texts]
+    first = np.cumsum([0, *map(len, coded[:-1])])
+    found = {(t, i): e for t, i, e in index.found(np.concatenate([*coded, np.zeros(index.steps + 1, np.int64)]), first)}
+    assert all(_edits(items[i], texts[t]) <= e <= size // 5 for (t, i), e in found.items())
+    assert sum((i, i) in found for i in range(100)) >= 90
+
+
 def test_cut_items_count_for_the_text_that_holds_them(spark):
     items = [" ".join(f"q{k}x{i}" for i in range(40)) for k in range(2)]
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
