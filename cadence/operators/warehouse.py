@@ -12,8 +12,12 @@ sort columns). The load modes are:
 ``insert_ignore``  append only rows whose key is not stored yet (anti-join).
 ``reset``       drop and recreate the table empty with its declared layout.
 
-Bucketed tables are filled by ``INSERT`` only (bucketed files must be written
-by the catalog writer); their ``overwrite`` is ``INSERT OVERWRITE``.
+Bucketed files must be written by the catalog writer, so a new version of a
+bucketed table is filled through a second table at the new folder, whose entry
+is dropped again.
+
+A warehouse remembers the version folders that it made itself; only those can be
+deleted, once the table has moved on (``delete_replaced``).
 """
 
 from __future__ import annotations
@@ -69,6 +73,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.database = database
         self.specs: dict[str, TableSpec] = {}
+        self._made: dict[str, list[str]] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}'")
 
     # Names and paths ---------------------------------------------------------
@@ -77,7 +82,9 @@ class Warehouse:
         return f"`{self.database}`.`{name}`"
 
     def _new_version(self, name: str) -> str:
-        return f"{self.root}/{name}/v-{uuid.uuid4().hex[:16]}"
+        path = f"{self.root}/{name}/v-{uuid.uuid4().hex[:16]}"
+        self._made.setdefault(name, []).append(path)
+        return path
 
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
@@ -91,7 +98,10 @@ class Warehouse:
             self.drop(spec.name)
         elif self.exists(spec.name):
             return
-        clauses = [f"CREATE TABLE {self.qualified(spec.name)} ({ddl(spec.schema)}) USING parquet"]
+        self._define(spec.name, spec, self._new_version(spec.name))
+
+    def _define(self, name: str, spec: TableSpec, location: str) -> None:
+        clauses = [f"CREATE TABLE {self.qualified(name)} ({ddl(spec.schema)}) USING parquet"]
         if spec.partition_by:
             clauses.append("PARTITIONED BY (" + ", ".join(f"`{c}`" for c in spec.partition_by) + ")")
         if spec.bucket_by and spec.buckets:
@@ -99,20 +109,17 @@ class Warehouse:
             if spec.sort_by:
                 clause += " SORTED BY (" + ", ".join(f"`{c}`" for c in spec.sort_by) + ")"
             clauses.append(clause + f" INTO {spec.buckets} BUCKETS")
-        clauses.append(f"LOCATION '{self._new_version(spec.name)}'")
-        if spec.partition_by:
-            # Partitions are found by listing the table folder rather than kept in the
-            # catalog: a version swap then needs no partition repair, and a table with
-            # thousands of small partitions is listed in one parallel pass on read.
-            key = "spark.sql.hive.manageFilesourcePartitions"
-            before = self.spark.conf.get(key, "true")
-            self.spark.conf.set(key, "false")
-            try:
-                self.spark.sql(" ".join(clauses))
-            finally:
-                self.spark.conf.set(key, before)
-        else:
+        clauses.append(f"LOCATION '{location}'")
+        # Partitions are found by listing the table folder rather than kept in the
+        # catalog: a version swap then needs no partition repair, and a table with
+        # thousands of small partitions is listed in one parallel pass on read.
+        key = "spark.sql.hive.manageFilesourcePartitions"
+        before = self.spark.conf.get(key, "true")
+        self.spark.conf.set(key, "false" if spec.partition_by else before)
+        try:
             self.spark.sql(" ".join(clauses))
+        finally:
+            self.spark.conf.set(key, before)
 
     def drop(self, name: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
@@ -147,18 +154,21 @@ class Warehouse:
         """Replace the table's rows with ``df`` (truncate-and-load) and return the table."""
         spec = self._spec(table)
         rows = self._conform(spec.name, df)
-        if spec.bucket_by and spec.buckets:
-            rows.write.insertInto(self.qualified(spec.name), overwrite=True)
-            return self.read(spec.name)
         path = self._new_version(spec.name)
         if spec.partition_by and spec.cluster_on_write:
             # A fixed count keeps adaptive execution from folding all folders into one task.
             n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             rows = rows.repartition(n, *spec.partition_by)
-        writer = rows.write.mode("error")
-        if spec.partition_by:
-            writer = writer.partitionBy(*spec.partition_by)
-        writer.parquet(path)
+        if spec.bucket_by and spec.buckets:
+            filled = f"{spec.name}_{uuid.uuid4().hex[:8]}"
+            self._define(filled, spec, path)
+            rows.write.insertInto(self.qualified(filled))
+            self.drop(filled)
+        else:
+            writer = rows.write.mode("error")
+            if spec.partition_by:
+                writer = writer.partitionBy(*spec.partition_by)
+            writer.parquet(path)
         self.spark.sql(f"ALTER TABLE {self.qualified(spec.name)} SET LOCATION '{path}'")
         self.spark.catalog.refreshTable(f"{self.database}.{spec.name}")
         return self.read(spec.name)
@@ -180,6 +190,48 @@ class Warehouse:
         fresh = df.join(stored, list(key), "left_anti")
         return self.append(spec, fresh)
 
+    # Files -------------------------------------------------------------------
+
+    def location(self, name: str) -> str:
+        """The folder of the table's current version."""
+        told = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}")
+        return told.where("col_name = 'Location'").first().data_type
+
+    def _files(self, folders: str, name: str) -> list:
+        spark, spec = self.spark, self.specs[name]
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}/{folders}{'/*' * len(spec.partition_by)}/part-*")
+        return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+
+    def file_count(self, name: str) -> int:
+        """Data files of the table on disk, those of replaced versions included."""
+        return len(self._files("v-*", name))
+
+    def file_sizes(self, name: str) -> dict[str, list[int]]:
+        """Bytes of each data file of the current version, by folder."""
+        sizes: dict[str, list[int]] = {}
+        for status in self._files(self.location(name).rstrip("/").rsplit("/", 1)[1], name):
+            sizes.setdefault(status.getPath().getParent().toString(), []).append(status.getLen())
+        return sizes
+
+    def replaced_versions(self, name: str) -> list[str]:
+        """Version folders made by this warehouse object that the table no longer uses."""
+        current = self.location(name).rstrip("/").rsplit("/", 1)[1]
+        return [path for path in self._made.get(name, []) if path.rsplit("/", 1)[1] != current]
+
+    def delete_replaced(self, name: str) -> None:
+        """Delete ``replaced_versions``; folders of other runs stay. A stopped deletion is finished by the next."""
+        for folder in self.replaced_versions(name):
+            self.delete_folder(folder)
+            self._made[name].remove(folder)
+
+    def delete_folder(self, folder: str) -> None:
+        """Delete a folder below a version that this warehouse object made; any other is refused."""
+        made = [path for paths in self._made.values() for path in paths]
+        if not any(f"{folder.split(':', 1)[-1]}/".startswith(f"{path.split(':', 1)[-1]}/") for path in made):
+            raise ValueError(f"not made by this run: {folder}")
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
     # Reads -------------------------------------------------------------------
 
     def read(self, name: str) -> DataFrame:
@@ -190,9 +242,6 @@ class Warehouse:
             return df
         return df.select(*[F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)).alias(c) if c in spec.partition_text else c for c in spec.columns])
 
-    def row_count(self, name: str) -> int:
-        return self.read(name).count()
-
 
 def open_warehouse(spark: SparkSession, root: str, database: str | None = None) -> Warehouse:
     """A warehouse at ``root``; the database name defaults to a fresh unique one."""
