@@ -6,11 +6,10 @@
                        checkpoint commit each batch once, so a query stopped
                        at any point and restarted from its checkpoint neither
                        loses nor repeats rows.
-``users_stream``       the users dimension as a streaming aggregation: names
-                       of each user's first play and level of the last, by log
-                       position, so late events never overwrite newer levels.
-                       The state holds one row per user; after every batch the
-                       whole current table is swapped in.
+``users_stream``       the users dimension, merged batch by batch: names of each
+                       user's first play and level of the last, by log position,
+                       so late events never overwrite newer levels. A batch
+                       rewrites only the parts of the table with its users.
 ``plays_per_hour_stream``  plays per clock hour as a streaming aggregation;
                        the state holds one row per hour, so events arriving
                        days late still count in their own hour.
@@ -27,10 +26,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cadence import schemas
 from cadence.functions.time import epoch_ms_to_ts, hour_start
+from cadence.operators.keyed_table import KeyedTable
 from cadence.operators.matching import collapse_candidates, match_lookup
 from cadence.operators.warehouse import TableSpec, Warehouse
-from cadence.plans.merges import NAME_COLUMNS, ORDER_TYPE
+from cadence.plans.merges import NAME_COLUMNS, merge_users, user_events
 from cadence.plans.plays import plays
+from cadence.session import run_dir
 
 STREAM_FACT_COLUMNS = [
     "src_file",
@@ -44,7 +45,6 @@ STREAM_FACT_COLUMNS = [
     "location",
     "user_agent",
 ]
-USERS = TableSpec("users", schemas.USERS, key=("user_id",))
 PLAYS_PER_HOUR = TableSpec(
     "plays_per_hour",
     schemas.struct(("hour_start", schemas.TS), ("plays", schemas.L)),
@@ -93,8 +93,13 @@ def start_songplays_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the continuous songplays load into the Parquet fact at ``fact_dir``."""
-    facts = stream_songplays(read_log_stream(spark, landing_dir, max_files_per_trigger), song_lookup(song_feed))
+    """Start the continuous songplays load into the Parquet fact at ``fact_dir``.
+
+    The song lookup is stored once for the stream, so no batch computes it again.
+    """
+    path = run_dir(spark, "song_lookup")
+    song_lookup(song_feed).write.parquet(path)
+    facts = stream_songplays(read_log_stream(spark, landing_dir, max_files_per_trigger), spark.read.parquet(path))
     writer = facts.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start(fact_dir)
@@ -110,23 +115,6 @@ def read_stream_fact(spark: SparkSession, fact_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(fact_dir).select(*STREAM_FACT_COLUMNS)
 
 
-def stream_users(log_stream: DataFrame) -> DataFrame:
-    """Running users dimension: first-play names and last-play level per user, by log position."""
-    rows = plays(log_stream).where(F.col("user_id").isNotNull()).select(
-        "user_id",
-        F.col("firstName").alias("first_name"),
-        F.col("lastName").alias("last_name"),
-        "gender",
-        "level",
-        F.struct("ts", "src_file", "src_line").cast(ORDER_TYPE).alias("_at"),
-    )
-    agg = rows.groupBy("user_id").agg(
-        F.min_by(F.struct(*NAME_COLUMNS), F.col("_at")).alias("_names"),
-        F.max_by(F.col("level"), F.col("_at")).alias("level"),
-    )
-    return agg.select("user_id", *[F.col(f"_names.{c}").alias(c) for c in NAME_COLUMNS], "level")
-
-
 def _swap_into(wh: Warehouse, spec: TableSpec):
     def write(batch: DataFrame, batch_id: int) -> None:
         wh.overwrite(spec, batch)
@@ -134,19 +122,27 @@ def _swap_into(wh: Warehouse, spec: TableSpec):
     return write
 
 
+def users_table(wh: Warehouse, parts: int = 64) -> KeyedTable:
+    """The users of a warehouse with the log positions that later merges need."""
+    return KeyedTable(wh, "users", schemas.USER_ROSTER_STORED, "user_id", parts)
+
+
 def start_users_stream(
-    spark: SparkSession, landing_dir: str, wh: Warehouse, checkpoint_dir: str,
+    spark: SparkSession, landing_dir: str, users: KeyedTable, checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep ``wh``'s users table current while log files arrive."""
-    users = stream_users(read_log_stream(spark, landing_dir, max_files_per_trigger))
-    return (
-        users.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_swap_into(wh, USERS))
-        .trigger(availableNow=True)
-        .start()
-    )
+    """Keep ``users`` current while log files arrive."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        users.merge(batch_id, user_events(batch), merge_users)
+
+    stream = read_log_stream(spark, landing_dir, max_files_per_trigger).writeStream
+    return stream.option("checkpointLocation", checkpoint_dir).foreachBatch(write).trigger(availableNow=True).start()
+
+
+def read_users(users: KeyedTable) -> DataFrame:
+    """The users dimension: names of each user's first play, level of the last."""
+    return users.read().select(F.col("user_id").cast("int").alias("user_id"), *NAME_COLUMNS, "level")
 
 
 def stream_plays_per_hour(log_stream: DataFrame) -> DataFrame:
