@@ -1,6 +1,6 @@
 """Column expressions: epoch conversions, calendar parts, lenient casts, keys."""
 
-from cadence.functions.casts import float32, null_if_empty, numeric0, user_id_int, whole_part
+from cadence.functions.casts import user_id_int, whole_part
 from cadence.functions.time import (
     epoch_ms_to_ts,
     hour_start,
@@ -12,10 +12,7 @@ from cadence.functions.time import (
 
 __all__ = [
     "epoch_ms_to_ts",
-    "float32",
     "hour_start",
-    "null_if_empty",
-    "numeric0",
     "time_parts",
     "user_id_int",
     "utc_date",

@@ -23,19 +23,3 @@ def user_id_int(c: Column | str = "userId") -> Column:
 def whole_part(c: Column | str) -> Column:
     """The whole-number part of a double, fraction dropped (not rounded)."""
     return _c(c).try_cast("long")
-
-
-def float32(c: Column | str) -> Column:
-    """A double narrowed to a 32-bit float."""
-    return _c(c).cast("float")
-
-
-def numeric0(c: Column | str) -> Column:
-    """A double stored as numeric(18,0) the way a bulk loader does: fraction cut."""
-    return whole_part(c).cast("decimal(18,0)")
-
-
-def null_if_empty(c: Column | str) -> Column:
-    """Empty text as null."""
-    c = _c(c)
-    return F.when(c == F.lit(""), F.lit(None).cast("string")).otherwise(c)

@@ -17,7 +17,22 @@ from pyspark.sql import functions as F
 from cadence import schemas
 from cadence.operators import quality
 from cadence.operators.warehouse import TableSpec, Warehouse, open_warehouse
-from cadence.plans import analytics, dims, facts, jobs, late_arrivals, loads, lookups, merges, recommend
+from cadence.plans import (
+    analytics,
+    dims,
+    facts,
+    feed_review,
+    jobs,
+    late_arrivals,
+    loads,
+    lookups,
+    merges,
+    misspelt,
+    recommend,
+    rolling,
+    upkeep,
+    user_versions,
+)
 from cadence.session import prepare, run_dir
 from cadence.sources import files, tables
 
@@ -572,3 +587,52 @@ def normalised_match_gain(spark: SparkSession, base_dir: str) -> DataFrame:
 def gap_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     (log,) = _feeds(spark, base_dir, "log_feed")
     return analytics.gap_sessions(log)
+
+
+# Upkeep of stored tables ----------------------------------------------------------
+
+
+def erase_users(spark: SparkSession, base_dir: str, users: DataFrame | None = None) -> DataFrame:
+    """Store the log, its plays and users, then erase ``users`` (user_id); by default those who cancelled."""
+    log, songs = _feeds(spark, base_dir, "log_feed", "song_feed")
+    wh = _warehouse(spark, "erase_users")
+    loads.load_staging_events(wh, log)
+    wh.overwrite(jobs.LAKE_SONGPLAYS, facts.songplays_exact_match(log, songs))
+    wh.overwrite(jobs.LAKE_USERS, dims.users_distinct(log))
+    return upkeep.erase_users(wh, upkeep.cancelled_users(log) if users is None else users)
+
+
+def lake_maintenance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the warehouse month by month, then merge its small files and delete those of replaced versions."""
+    log, songs = _feeds(spark, base_dir, "log_feed", "song_feed")
+    wh = _warehouse(spark, "maintenance")
+    jobs.monthly_backfill(wh, log, songs, _buckets(spark))
+    return upkeep.maintain(wh, [spec.name for spec in jobs.warehouse_specs(_buckets(spark))])
+
+
+# Matching, histories and reviews ---------------------------------------------------
+
+
+def songplays_misspelt_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    log, songs = _feeds(spark, base_dir, "log_feed", "song_feed")
+    return misspelt.songplays_misspelt_match(log, songs)
+
+
+def plays_with_user_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    log, stamped = _feeds(spark, base_dir, "log_feed", "stamped_log")
+    return user_versions.plays_with_user_version(_warehouse(spark, "user_versions"), log, stamped)
+
+
+def rolling_listeners(spark: SparkSession, base_dir: str) -> DataFrame:
+    (log,) = _feeds(spark, base_dir, "log_feed")
+    return rolling.rolling_listeners(rolling.store_daily_listeners(_warehouse(spark, "rolling"), log))
+
+
+def known_songs_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    known, songs = _feeds(spark, base_dir, "known_songs", "song_feed")
+    return feed_review.songs_reconciled(known, songs)
+
+
+def log_field_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    (lines,) = _feeds(spark, base_dir, "log_lines")
+    return feed_review.log_field_history(lines)

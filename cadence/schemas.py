@@ -121,6 +121,12 @@ USER_ROSTER_STORED = struct(
     ("user_id", L), ("first_name", S), ("last_name", S), ("gender", S), ("level", S),
     ("level_since", TS), ("first_seen", LOG_POSITION), ("last_seen", LOG_POSITION),
 )
+# Past states of users, numbered in time order.
+USER_VERSIONS = struct(
+    ("user_id", I), ("version", I), ("valid_from", TS), ("first_name", S), ("last_name", S), ("gender", S), ("level", S)
+)
+# One sketch of the listeners of each day.
+DAILY_LISTENERS = struct(("play_date", T.DateType()), ("listeners", T.BinaryType()))
 # Source files appended to the fact, with the load that appended them.
 LOADED_FILES = struct(("src_file", S), ("load_id", S), ("loaded_at", TS))
 # Loads whose fact rows and file records are both complete.
