@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from cadence import schemas
 from cadence.operators.warehouse import TableSpec, Warehouse
-from cadence.session import shared_dir
+from cadence.session import run_dir
 
 
 class KeyedTable:
@@ -38,33 +38,37 @@ class KeyedTable:
         latest = self.wh.read(self.commits.name).groupBy("part").agg(F.max_by("version", "batch").alias("version"), F.max("batch").alias("batch"))
         return {row.part: (row.version, row.batch) for row in latest.collect()}
 
-    def read(self, parts: list[int] | None = None) -> DataFrame:
-        """Rows of the current versions, of the given parts only if any are named."""
-        current = self.current()
-        versions = {current[part][0] for part in (current if parts is None else parts) if part in current}
-        at = F.array(*(F.lit(f"{part}/{version}") for part, (version, _) in current.items())).cast("array<string>")
-        rows = self.wh.read(self.rows.name).where(F.col("version").isin(*versions) & F.array_contains(at, F.concat_ws("/", "part", "version")))
-        return (rows if parts is None else rows.where(F.col("part").isin(*parts))).select(*self.columns)
+    def read(self) -> DataFrame:
+        """Rows of the current versions."""
+        return self._rows_of(self.current())
+
+    def _rows_of(self, parts: dict[int, tuple[str, int]]) -> DataFrame:
+        """Rows of the given versions of parts; other folders are not read."""
+        current = F.array(*(F.lit(f"{part}/{version}") for part, (version, _) in parts.items())).cast("array<string>")
+        rows = self.wh.read(self.rows.name).where(F.array_contains(current, F.concat_ws("/", "part", "version")))
+        return rows.select(*self.columns)
 
     def merge(self, batch: int, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the parts that hold keys of ``incoming`` by what ``combine`` makes of their rows and the incoming ones.
 
         Batches are numbered upwards; one that is not above the last commit is ignored.
         """
-        shared_dir(self.wh.spark)
-        current = self.current()
+        spark, current = self.wh.spark, self.current()
         if any(batch <= last for _, last in current.values()):
             return
         part = F.pmod(F.xxhash64(self.key), F.lit(self.parts)).cast("int")
-        incoming = incoming.where(F.col(self.key).isNotNull()).checkpoint()
+        path = run_dir(spark, f"{self.rows.name}_batch")
+        incoming.where(F.col(self.key).isNotNull()).write.parquet(path)
+        incoming = spark.read.schema(incoming.schema).parquet(path)
         touched = sorted(row[0] for row in incoming.select(part).distinct().collect())
         if not touched:
             return
         version = uuid.uuid4().hex
-        merged = combine(self.read(touched), incoming).withColumns({"part": part, "version": F.lit(version)})
+        stored = self._rows_of({p: current[p] for p in touched if p in current})
+        merged = combine(stored, incoming).withColumns({"part": part, "version": F.lit(version)})
         self.wh.append(self.rows.name, merged.repartition(len(touched), "part"))
         self._made.add(version)
-        told = self.wh.spark.createDataFrame([(p, version, batch) for p in touched], self.commits.schema)
+        told = spark.createDataFrame([(p, version, batch) for p in touched], self.commits.schema)
         self.wh.append(self.commits.name, told.coalesce(1))
         self._tidy([(p, current[p][0]) for p in touched if p in current])
 
