@@ -218,9 +218,10 @@ def replacements(mentions: DataFrame, key: str) -> DataFrame:
     number = F.when(F.col("kind") == "address", new_address(key, F.col("found"))).otherwise(spaced_like(F.col("found"), new_digits(key, F.col("kind"), digits)))
     numbers = told.where(~F.col("kind").isin("email", "name")).select("found", number.alias("new"), "times")
     # Every word of a name has its own replacement, so that a person keeps it where only one name is given.
-    words = F.filter(F.split(F.lower("found"), " "), lambda word: ~word.isin(*_PARTICLES))
+    words = F.transform(F.filter(F.split("found", " "), lambda word: ~word.isin(*_PARTICLES)), F.lower)
     parts = told.where(F.col("kind").isin("email", "name")).select("found", "times", "kind", F.posexplode(F.when(F.col("kind") == "name", words).otherwise(F.array(F.lower("found")))).alias("at", "entity"))
-    given = mentions.sparkSession.createDataFrame([("name", *pair) for pair in listed_names(key)], "kind string, entity string, listed string")
+    listed = F.explode(F.array(*(F.struct(F.lit("name").alias("kind"), F.lit(name).alias("entity"), F.lit(new).alias("listed")) for name, new in listed_names(key))))
+    given = mentions.sparkSession.range(1).select(listed.alias("pair")).select("pair.*")
     parts = parts.join(F.broadcast(given), ["kind", "entity"], "left").checkpoint()
     chosen = assign(parts.where("listed is null").select("kind", "entity").distinct().checkpoint(), key)
     known = parts.where("listed is not null").select("found", "times", "at", F.col("listed").alias("new"))
@@ -262,8 +263,8 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
     rare = wanted.where("new is null").drop("new").join(new.where(~common).select("found", "new"), "found")
     maps = wanted.where("new is not null").select("text_key", "found", "new").union(rare.select("text_key", "found", "new"))
     maps = maps.groupBy("text_key").agg(F.map_from_entries(F.collect_list(F.struct("found", "new"))).alias("new"))
-    fill = F.transform("found", lambda x: F.element_at("new", x))
+    fill = F.transform("found", lambda x: F.coalesce(F.element_at("new", x), x))
     pieces = F.zip_with(F.split("text", ANY, -1), fill, lambda gap, new: F.concat(gap, F.coalesce(new, F.lit(""))))
     row = F.col("row").withField(text_col, F.array_join(pieces, "")).withField("n_replaced", F.size("found"))
     clean = rows.where(F.size("found") == 0).select(F.col("row").withField("n_replaced", F.lit(0)).alias("row"))
-    return clean.union(private.join(maps, "text_key").select(row.alias("row"))).select("row.*")
+    return clean.union(private.join(maps, "text_key", "left").select(row.alias("row"))).select("row.*")
