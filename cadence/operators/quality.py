@@ -21,12 +21,16 @@ log = logging.getLogger("cadence")
 
 
 class QualityCheckError(RuntimeError):
-    """Raised after all checks ran when at least one did not pass; ``rows`` holds every result."""
+    """Raised after all checks ran when at least one did not pass; ``rows`` holds every result.
+
+    A load job adds the rows that its tables hold as ``table_counts``.
+    """
 
     def __init__(self, failed: list[str], rows: Sequence[Row] = ()):
         super().__init__("quality checks failed: " + ", ".join(failed))
         self.failed = failed
         self.rows = list(rows)
+        self.table_counts: list[Row] = []
 
 
 @dataclass(frozen=True)

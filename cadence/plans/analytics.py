@@ -137,15 +137,21 @@ def approx_daily_listeners(log: DataFrame, lg_config_k: int = 14) -> DataFrame:
 
 
 def user_listening_profile(log: DataFrame) -> DataFrame:
-    """Per user: plays, distinct songs and artists, listening time and active span."""
-    rows = known_user_plays(log)
-    return rows.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("plays"),
-        F.countDistinct("song", "artist").alias("songs"),
+    """Per user: plays, distinct (song, artist) pairs and artists, listening time and active span.
+
+    A missing song or artist makes a pair of its own; missing lengths add nothing.
+    """
+    # Counted by song first, so that distinct counts work on songs instead of plays.
+    heard = known_user_plays(log).groupBy("user_id", "song", "artist").agg(
+        F.count(F.lit(1)).alias("_plays"), F.sum("length").alias("_seconds"), F.min("ts").alias("_first"), F.max("ts").alias("_last")
+    )
+    return heard.groupBy("user_id").agg(
+        F.sum("_plays").alias("plays"),
+        F.count(F.lit(1)).alias("songs"),
         F.countDistinct("artist").alias("artists"),
-        F.sum("length").alias("listen_seconds"),
-        epoch_ms_to_ts(F.min("ts")).alias("first_play"),
-        epoch_ms_to_ts(F.max("ts")).alias("last_play"),
+        F.coalesce(F.sum("_seconds"), F.lit(0.0)).alias("listen_seconds"),
+        epoch_ms_to_ts(F.min("_first")).alias("first_play"),
+        epoch_ms_to_ts(F.max("_last")).alias("last_play"),
     )
 
 

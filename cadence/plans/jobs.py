@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from cadence import schemas
 from cadence.operators.ids import dense_id
 from cadence.operators.matching import match_fanout
-from cadence.operators.quality import Check, report_failures, run_checks
+from cadence.operators.quality import Check, QualityCheckError, report_failures, run_checks
 from cadence.operators.warehouse import TableSpec, Warehouse
 from cadence.functions.time import epoch_ms_to_ts
 from cadence.plans import dims, facts, loads, lookups
@@ -179,7 +179,11 @@ def hourly_tables(log_feed: DataFrame, song_feed: DataFrame, fact: DataFrame) ->
 def hourly_cycle(
     wh: Warehouse, log_feed: DataFrame, song_feed: DataFrame, buckets: int, on_failure: str = "log"
 ) -> DataFrame:
-    """One scheduled cycle on existing tables (created empty when absent); log_feed holds the run's own log files."""
+    """One scheduled cycle on existing tables (created empty when absent); log_feed holds the run's own log files.
+
+    Failed checks are reported after the tables were counted and undo no load; an
+    error carries the counts as ``table_counts``.
+    """
     for spec in warehouse_specs(buckets, hash_fact=True):
         if not wh.exists(spec.name):
             wh.create(spec)
@@ -190,9 +194,15 @@ def hourly_cycle(
     tables = hourly_tables(log_feed, song_feed, fact)
     for name in ("users", "songs", "artists", "time"):
         wh.overwrite(name, tables[name])
+    counted = row_counts(wh, ["staging_events", "staging_songs", "songplays", "users", "songs", "artists", "time"])
+    counts = counted.collect()
     stored = {n: wh.read(n) for n in ("users", "songs", "time")}
-    report_failures(run_checks(wh.spark, stored, hourly_checks()), on_failure)
-    return row_counts(wh, ["staging_events", "staging_songs", "songplays", "users", "songs", "artists", "time"])
+    try:
+        report_failures(run_checks(wh.spark, stored, hourly_checks()), on_failure)
+    except QualityCheckError as error:
+        error.table_counts = counts
+        raise
+    return wh.spark.createDataFrame(counts, counted.schema)
 
 
 RUN_COUNTS = TableSpec("run_counts", schemas.RUN_COUNTS)

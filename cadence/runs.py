@@ -572,10 +572,16 @@ def quality_check_suite(spark: SparkSession, base_dir: str, on_failure: str = "l
     return quality.report_failures(results, on_failure)
 
 
+RECOMMENDATION_QUALITY = TableSpec(
+    "recommendation_quality", schemas.struct(("users", schemas.L), ("found", schemas.L), ("found_at_random", schemas.D))
+)
+
+
 def artist_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ten new artists for each listener; how well such lists did on the log's last two weeks is logged."""
+    """Ten new artists for each listener; how well such lists did on the log's last two weeks is stored and logged."""
     (log,) = _feeds(spark, base_dir, "log_feed")
-    logging.getLogger(__name__).info("recommendations on held-out days: %s", recommend.recommendation_quality(log).first())
+    measured = _warehouse(spark, "recommendations").overwrite(RECOMMENDATION_QUALITY, recommend.recommendation_quality(log))
+    logging.getLogger(__name__).warning("recommendations on held-out days: %s", measured.first())
     return recommend.recommend_artists(log)
 
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+from pyspark.sql import functions as F
+
 from cadence import runs, schemas
+from cadence.operators.quality import QualityCheckError
 from cadence.operators.warehouse import TableSpec, open_warehouse
 from cadence.plans import dims, jobs
 from cadence.session import prepare, run_dir
@@ -100,3 +104,12 @@ def test_stopped_load_is_loaded_again_once(spark, sf001):
     n1 = runs.append_log_batch(wh, log, songs).count()
     n2 = runs.append_log_batch(wh, log, songs).count()
     assert n1 == n2 == runs.songplays_whole_second(spark, sf001).count()
+
+
+def test_failed_checks_come_after_the_counts(spark, sf0001):
+    log, songs = (read_feed(spark, sf0001, n) for n in ("log_feed", "song_feed"))
+    wh = open_warehouse(spark, run_dir(spark, "hourly failure"))
+    with pytest.raises(QualityCheckError) as failure:
+        jobs.hourly_cycle(wh, log, songs.withColumn("song_id", F.lit(None).cast("string")), 8, on_failure="raise")
+    counts = {r.table_name: r.row_count for r in failure.value.table_counts}
+    assert len(counts) == 7 and counts["staging_events"] == log.count()
