@@ -57,9 +57,12 @@ class ItemIndex:
                 self.paired[self._pair(words, apart)] = True
             self.alone[words[: len(words) < 3]] = True
         self.steps, self.walks = max(groups, default=1) * 3 // 2, []
-        for r in range(repetitions):
-            moves = rng.integers(0, 2**63, len(self.number) + 1).astype(np.uint64)
-            self.walks += [self._walk(size, members, r / repetitions, moves, sampled, rng) for size, members in groups.items()]
+        for size, members in groups.items():
+            # Long windows hold more edits, so that fewer of their keys agree.
+            tries = repetitions * (3 if size >= 32 else 2) // 2
+            for r in range(tries):
+                moves = rng.integers(0, 2**63, len(self.number) + 1).astype(np.uint64)
+                self.walks.append(self._walk(size, members, r / tries, moves, sampled, rng))
 
     @staticmethod
     def _moved(moves: np.ndarray, words: np.ndarray, step: int) -> np.ndarray:
