@@ -634,6 +634,11 @@ def rolling_listeners(spark: SparkSession, base_dir: str) -> DataFrame:
     return rolling.rolling_listeners(rolling.store_daily_listeners(_warehouse(spark, "rolling"), log))
 
 
+def peak_listeners(spark: SparkSession, base_dir: str) -> DataFrame:
+    (log,) = _feeds(spark, base_dir, "log_feed")
+    return rolling.peak_listeners(log)
+
+
 def known_songs_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     known, songs = _feeds(spark, base_dir, "known_songs", "song_feed")
     return feed_review.songs_reconciled(known, songs)
