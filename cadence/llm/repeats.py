@@ -10,6 +10,8 @@ anchors at the same distance. The passages of one anchor form a context.
    neighbour shares rules its passages out; a shared context settles them.
 2. What remains, contexts that part from each other within reach of a shared
    gram, goes through a suffix array, in which equal passages are neighbours.
+   A gram of very many contexts would overfill one; there, each passage gets a
+   name of 128 bits and the names are sorted, so work grows with the contexts.
 """
 
 from __future__ import annotations
@@ -18,11 +20,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.llm import buckets
 from cadence.llm.batches import map_rows, stored
-from cadence.llm.buckets import map_tiles, tiled
 from cadence.llm.suffix_array import suffix_array
 from cadence.session import shared_dir
 
@@ -30,6 +34,8 @@ from cadence.session import shared_dir
 GRAM = 64
 #: Passages of a text that are looked at together.
 SEGMENT = 1 << 18
+#: Parts that the contexts of a very common gram are dealt to.
+SALTS = 64
 _RNG = np.random.default_rng(5)
 _BYTES = _RNG.integers(0, 2**63, 256).astype(np.uint64)
 _BASE = int(_RNG.integers(1 << 62)) * 2 + 1
@@ -107,24 +113,10 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch["key"].take(rows), batch["place"].take(rows), pa.array(gram[keep], mask=~open_[keep]), pa.array(settled[keep])], names=["key", "place", "gram", "settled"])
 
 
-def _once(table: pa.Table) -> pa.Table:
-    """table with each context from one of its tiles only.
-
-    A context of a large bucket comes in several tiles, and would match itself.
-    Contexts of repeated rows are alike but share all their tiles, so they stay.
-    """
-    key, first, tile = (table[c].to_numpy() for c in ("key", "first", "tile"))
-    order = np.lexsort((tile, first, key))
-    new = np.r_[True, (np.diff(key[order]) != 0) | (np.diff(first[order]) != 0)]
-    kept = tile[order] == tile[order][new][np.cumsum(new) - 1]
-    return table.take(pa.array(np.sort(order[kept])))
-
-
 def _compare(length: int):
     """Spans of passages that repeat among the contexts of whole tiles."""
 
     def run(table: pa.Table, firsts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        table = _once(table)
         parts = table["part"].to_pylist()
         text = np.frombuffer(b"".join(parts), np.uint8)
         sizes = np.fromiter(map(len, parts), np.int64, len(parts))
@@ -167,9 +159,59 @@ def repeated_spans(texts: DataFrame, length: int = 200) -> DataFrame:
             yield c["gram"], key, c["first"], text[c["first"] : c["first"] + c["count"] + length - 1]
 
     parts = stored(map_rows(texts.join(left, "key").select("key", "text", "open"), cut, "gram long, key long, first long, part binary"))
-    member = parts.withColumn("member", F.xxhash64("key", "first"))
-    compared = map_tiles(tiled(member, "gram", "member"), _compare(length), "key long, begin long, stop long", most=4096)
-    return settled.union(compared)
+    dealt = parts.withColumn("salt", F.pmod(F.xxhash64("key", "first"), F.lit(SALTS)).cast("int"))
+    common = parts.groupBy("gram").agg(F.count("*").alias("n")).where(F.col("n") > buckets.TILE_ROWS)
+    common = common.select("gram", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"), F.lit(True).alias("common"))
+    dealt = dealt.join(common, ["gram", "salt"], "left").drop("salt")
+    rare = dealt.where("common is null").select(F.col("gram").alias("tile"), "key", "first", "part")
+    compared = buckets.map_tiles(rare, _compare(length), "key long, begin long, stop long", most=2048)
+    return settled.union(compared).union(_counted_passages(dealt.where("common").select("key", "first", "part"), length))
+
+
+def _twins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key, first, at, twin, name) of sorted passages that equal a neighbour, and of a partition's first and last.
+
+    Only those two keep their name, since their neighbours may lie in other partitions.
+    """
+
+    def told(rows: pa.Table, twin: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+        keep = pa.array(np.flatnonzero(twin | end))
+        name = pc.if_else(pa.array(end), rows["name"].combine_chunks(), None).take(keep)
+        columns = [rows[c].combine_chunks().take(keep) for c in ("key", "first", "at")]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(twin).take(keep), name], names=["key", "first", "at", "twin", "name"])
+
+    held: list[pa.RecordBatch] = []  # the last row so far, whose next neighbour is not known yet
+    matched, opening = False, True
+    for batch in batches:
+        if batch.num_rows:
+            rows = pa.Table.from_batches([*held, batch])
+            name = rows["name"]
+            same = pc.equal(name.slice(1).combine_chunks(), name.slice(0, len(name) - 1).combine_chunks()).to_numpy(zero_copy_only=False).astype(bool)
+            twin, end = np.r_[matched, same] | np.r_[same, False], np.arange(len(name)) < opening
+            yield told(rows.slice(0, len(name) - 1), twin[:-1], end[:-1])
+            held, matched, opening = rows.slice(len(name) - 1).to_batches(), bool(np.r_[matched, same][-1]), opening and len(name) == 1
+    if held:
+        yield told(pa.Table.from_batches(held), np.array([matched]), np.array([True]))
+
+
+def _counted_passages(contexts: DataFrame, length: int) -> DataFrame:
+    """Spans (key, begin, stop) of passages that occur more than once in contexts (key, first, part)."""
+
+    def name(key: int, first: int, part: bytes) -> Iterator[tuple]:
+        for at in range(len(part) - length + 1):
+            yield xxhash.xxh3_128_digest(part[at : at + length]), key, first, first + at
+
+    order = ["name", "key", "at"]
+    named = map_rows(contexts, name, "name binary, key long, first long, at long")
+    told = stored(named.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_twins, "key long, first long, at long, twin boolean, name binary"))
+    # At most two rows of each partition.
+    ends = told.where("name is not null").groupBy("name").agg(F.collect_list(F.struct("key", "first", "at", "twin")).alias("ends"))
+    across = ends.where("size(ends) > 1").select(F.inline("ends")).where("not twin")
+    repeated = told.where("twin").drop("name").union(across)
+    # Neighbouring passages of a context, at most 256, become one span.
+    run = F.col("at") - F.row_number().over(Window.partitionBy("key", "first").orderBy("at"))
+    runs = repeated.withColumn("run", run).groupBy("key", "first", "run").agg(F.min("at").alias("begin"), (F.max("at") + length).alias("stop"))
+    return runs.select("key", "begin", "stop")
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -177,11 +219,13 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
 
     Each byte goes that lies in a string of `length` bytes which starts anywhere
     else too, in the same document or another; all copies go. Null texts count as
-    empty. Repeated rows are copies of each other.
+    empty. Repeated rows are copies of each other. The texts are stored once with
+    a number for each row, since ids may repeat.
     """
     shared_dir(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    texts = docs.select(F.xxhash64(id_col, text_col).alias("key"), F.col(id_col).alias("id"), text.alias("text"))
+    numbered = docs.select(F.monotonically_increasing_id().alias("key"), F.col(id_col).alias("id"), text.alias("text"))
+    texts = stored(numbered, **{"parquet.block.size": str(1 << 24)})  # small row groups, as a task holds one in memory
     spans = repeated_spans(texts.select("key", "text"), length).groupBy("key").agg(F.sort_array(F.collect_list(F.struct("begin", "stop"))).alias("spans"))
 
     def remove(ident: object, text: bytes, spans: list[dict] | None) -> Iterator[tuple]:

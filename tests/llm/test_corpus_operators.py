@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -101,6 +102,19 @@ def test_repeated_passages(spark, monkeypatch, tile_rows):
     assert repeats.remove_repeats(_docs(spark, texts).limit(0)).count() == 0
 
 
+def test_equal_passages_are_found_across_batches_and_partitions():
+    rng = np.random.default_rng(8)
+    names = np.sort(rng.integers(0, 40, 60))
+    rows = pa.record_batch({"name": [bytes([n]) for n in names], "key": range(60), "first": [0] * 60, "at": range(60)})
+    found, ends = set(), []
+    for part in (rows[:1], rows[1:9], rows[9:40], rows[40:]):
+        for told in repeats._twins(part.slice(at, 3) for at in range(0, part.num_rows, 3)):
+            found |= {r["key"] for r in told.to_pylist() if r["twin"]}
+            ends += [r for r in told.to_pylist() if r["name"]]
+    found |= {a["key"] for a in ends for b in ends if a["name"] == b["name"] and a["key"] != b["key"]}
+    assert len(ends) == 7 and found == {k for k in range(60) if (names == names[k]).sum() > 1}
+
+
 def test_repeated_rows_are_copies_in_every_tile(spark, monkeypatch):
     monkeypatch.setattr(buckets, "TILE_ROWS", 3)
     rng = np.random.default_rng(6)
