@@ -23,6 +23,7 @@ from cadence.plans import (
     facts,
     feed_review,
     jobs,
+    key_search,
     late_arrivals,
     loads,
     lookups,
@@ -647,3 +648,9 @@ def known_songs_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
 def log_field_history(spark: SparkSession, base_dir: str) -> DataFrame:
     (lines,) = _feeds(spark, base_dir, "log_lines")
     return feed_review.log_field_history(lines)
+
+
+def table_key_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every smallest key of the feeds and of the tables stored before a load."""
+    names = ("log_feed", "song_feed", "stamped_log", "known_songs", "user_roster")
+    return key_search.table_keys(dict(zip(names, _feeds(spark, base_dir, *names))))
