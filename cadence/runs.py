@@ -19,6 +19,7 @@ from cadence.operators import quality
 from cadence.operators.warehouse import TableSpec, Warehouse, open_warehouse
 from cadence.plans import (
     analytics,
+    churn,
     dims,
     facts,
     feed_review,
@@ -586,6 +587,17 @@ def artist_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     return recommend.recommend_artists(log)
 
 
+CHURN_QUALITY = TableSpec("churn_quality", schemas.struct(("away", schemas.L), ("back", schemas.L), ("pairs_right", schemas.D)))
+
+
+def listener_churn_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each listener's risk to stay away for two weeks; how well it told so on the log's last two weeks is stored and logged."""
+    (log,) = _feeds(spark, base_dir, "log_feed")
+    measured = _warehouse(spark, "churn").overwrite(CHURN_QUALITY, churn.churn_quality(log))
+    logging.getLogger(__name__).warning("churn risk on held-out days: %s", measured.first())
+    return churn.churn_risk(log)
+
+
 def normalised_match_gain(spark: SparkSession, base_dir: str) -> DataFrame:
     log, songs = _feeds(spark, base_dir, "log_feed", "song_feed")
     return analytics.normalised_match_gain(log, songs)
