@@ -49,7 +49,7 @@ def _warehouse(spark: SparkSession, name: str) -> Warehouse:
 
 
 def _buckets(spark: SparkSession) -> int:
-    """Buckets of a table: as many as the session has shuffle partitions, which follow the data's size."""
+    """Buckets of a table: as many as the session has shuffle partitions; set those by the data's size."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
