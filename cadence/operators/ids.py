@@ -6,8 +6,8 @@
                 ``monotonically_increasing_id`` and a per-partition offset from
                 the row counts of the partitions before it. Only the counts (one
                 row per partition) are combined, so no single task ever sees
-                all rows, and the numbered rows are checkpointed to the shared
-                folder so both passes see the same partitions.
+                all rows, and the numbered rows are stored as Parquet in the
+                shared folder so both passes see the same partitions.
 ``ordered_id``  unique ids that increase with a given order, not dense.
 ``hash_key``    a content hash (see ``cadence.functions.keys``).
 """
@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadence.session import shared_dir
+from cadence.session import stored
 
 # monotonically_increasing_id keeps the partition index in the upper 31 bits
 # and the row index within the partition in the lower 33 bits.
@@ -41,12 +41,12 @@ def dense_id(df: DataFrame, name: str, order: Sequence[str] | None = None) -> Da
     avoids the range shuffle when any order will do. Ties in ``order`` are
     numbered in an arbitrary but fixed way.
     """
-    shared_dir(df.sparkSession)
     if order:
         staged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     else:
         staged = df
-    staged = staged.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    # Stored by column, the rows take a fraction of the space of a checkpoint.
+    staged = stored(staged.withColumn("_mid", F.monotonically_increasing_id()), "numbered")
     mid = F.col("_mid")
     sizes = staged.groupBy(_partition_of(mid).alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(

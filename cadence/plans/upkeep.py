@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.casts import user_id_int
 from cadence.operators.warehouse import Warehouse
-from cadence.session import shared_dir
+from cadence.session import stored
 
 CANCELLED_PAGE = "Cancellation Confirmation"
 #: Bytes that a data file should have.
@@ -44,15 +44,14 @@ def erase_users(wh: Warehouse, users: DataFrame, tables: dict[str, str] | None =
     not written again, so erasing twice costs one read.
     """
     tables = tables or USER_TABLES
-    shared_dir(wh.spark)
-    erased = users.select(F.col("user_id").alias("_erased")).where("_erased is not null").distinct().checkpoint()
+    erased = stored(users.select(F.col("user_id").alias("_erased")).where("_erased is not null").distinct(), "erased_users")
     told = []
     for name, user in tables.items():
-        stored, is_user = wh.read(name), F.expr(user) == F.col("_erased")
-        marked = stored.join(erased, is_user, "left")
+        rows, is_user = wh.read(name), F.expr(user) == F.col("_erased")
+        marked = rows.join(erased, is_user, "left")
         gone, kept = marked.agg(F.count("_erased"), F.count_if(F.col("_erased").isNull())).first()
         if gone:
-            wh.overwrite(name, stored.join(erased, is_user, "left_anti"))
+            wh.overwrite(name, rows.join(erased, is_user, "left_anti"))
         wh.delete_replaced(name)
         told.append((name, gone, kept))
     return wh.spark.createDataFrame(told, ERASED)

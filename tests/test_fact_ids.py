@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from cadence import runs
+from cadence.operators.ids import dense_id
 from cadence.plans.facts import FACT_COLUMNS
 
 
@@ -38,3 +42,16 @@ def test_ids_before_join_are_per_play_and_follow_time(spark, sf001):
 def test_dense_ids_run_one_to_n(spark, sf001):
     ids = [r.event_id for r in runs.staging_events_load(spark, sf001).select("event_id").collect()]
     assert sorted(ids) == list(range(1, len(ids) + 1))
+
+
+def test_dense_ids_store_their_rows_as_columns(spark):
+    """Rows whose texts repeat take little space while they are numbered."""
+    def stored() -> int:
+        folder = spark.conf.get("spark.checkpoint.dir").removeprefix("file:")
+        return sum(os.path.getsize(f"{at}/{name}") for at, _, names in os.walk(folder) for name in names)
+
+    rows = spark.range(0, 20_000, 1, 4).select("id", F.lit("agent " * 50).alias("agent"))
+    before = stored()
+    numbered = dense_id(rows, "n", ["id"])
+    assert numbered.where("n = id + 1").count() == 20_000
+    assert stored() - before < 1_000_000

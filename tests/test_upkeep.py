@@ -104,3 +104,20 @@ def test_erase_and_maintain_jobs(spark, sf0001):
     assert told["staging_events"].rows_erased == log.where(F.expr("try_cast(userId as int)").isin(ids)).count()
     for r in runs.lake_maintenance(spark, sf0001).collect():
         assert r.files_after <= r.files_before
+
+
+def test_erasing_a_few_users_does_not_shuffle_the_stored_rows(spark, monkeypatch):
+    wh = open_warehouse(spark, run_dir(spark, "erase_few"))
+    rows = spark.range(50_000).select((F.col("id") % 900).cast("string").alias("userId"), F.lit("Home").alias("page"))
+    log = wh.overwrite(TableSpec("staging_events", rows.schema), rows)
+    plans, overwrite = [], wh.overwrite
+    monkeypatch.setattr(wh, "overwrite", lambda name, kept: plans.append(kept._jdf.queryExecution().executedPlan().toString()) or overwrite(name, kept))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    try:
+        few = log.where("userId = '7'").selectExpr("cast(userId as int) as user_id")
+        told = upkeep.erase_users(wh, few, {"staging_events": "try_cast(userId as int)"}).first()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert tuple(told) == ("staging_events", 56, 49_944)
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
