@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import random
 import re
 
+from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 
 from cadence import runs, schemas
+from cadence.operators.similar_text import letter_groups, marks, may_be_alike
+from cadence.plans import misspelt
 from cadence.plans.misspelt import songplays_misspelt_match
 
 
@@ -54,3 +58,25 @@ def test_odd_spellings(spark):
     found = songplays_misspelt_match(log, song_feed).collect()
     assert_same_rows(found, _expected(log.collect(), song_feed.collect()))
     assert [r.song_id for r in sorted(found, key=lambda r: r.src_line)] == ["S0", None, "S1", "S4", None, None, None]
+
+
+def test_marks_never_part_alike_texts(spark):
+    rng = random.Random(3)
+    words = ["The", "Quiet", "Quite", "Sun", "Suns", "Moon", "Élan", "!!", "nova", "novas"]
+    texts = [" ".join(rng.choices(words, k=rng.randrange(4))) for _ in range(60)]
+    side = lambda c: spark.createDataFrame([(t,) for t in texts], [c]).select(c, letter_groups(F.col(c)).alias(f"{c}_g")).withColumn(f"{c}_m", marks(F.col(f"{c}_g")))
+    may = may_be_alike(F.size("a_g"), F.col("a_m"), F.size("b_g"), F.col("b_m"))
+    told = side("a").crossJoin(side("b")).select("a", "b", may.alias("may")).collect()
+    assert all(r.may for r in told if _likeness(r.a, r.b) >= 0.5)
+    assert sum(r.may for r in told) < len(told) / 2
+
+
+def test_songs_of_other_artists_are_not_compared_closely(spark, monkeypatch):
+    artists = ["Vesna Ralpre", "Wömor", "Odessa Dalkaori", "Halle Quovek", "Pell Ostsel", "Neon Wolves"]
+    song = {"src_file": "f", "title": "Blue Kites", "duration": 200.0}
+    song_feed = spark.createDataFrame([{**song, "src_line": i, "song_id": f"S{i}", "artist_name": a} for i, a in enumerate(artists)], schemas.SONG_FEED)
+    wanted = spark.createDataFrame([("blue kites", a.upper(), 200.1) for a in artists], "song string, artist string, length double")
+    near, compared = misspelt._near_pairs, []
+    monkeypatch.setattr(misspelt, "_near_pairs", lambda *sides: compared.append(near(*sides)) or compared[0])
+    assert {(r.artist, r.song_id) for r in misspelt.alike_songs(wanted, song_feed).collect()} == {(a.upper(), f"S{i}") for i, a in enumerate(artists)}
+    assert compared[0].count() == len(artists)
