@@ -36,3 +36,18 @@ def test_a_table_is_replaced_by_later_rows_and_by_none(spark):
     assert first.count() == len(ROWS)
     assert [tuple(r) for r in wh.overwrite(SPEC, spark.createDataFrame(ROWS[:1], SPEC.schema)).collect()] == ROWS[:1]
     assert wh.overwrite(SPEC, spark.createDataFrame([], SPEC.schema)).count() == 0
+
+
+def test_partitions_are_counted_as_they_are_written(spark):
+    wh = open_warehouse(spark, run_dir(spark, "folders"))
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "3")  # so that one partition comes in several batches
+    try:
+        told = wh.overwrite_counted(SPEC, spark.createDataFrame(ROWS * 5, SPEC.schema))
+    finally:
+        spark.conf.set(key, before)
+    sizes = {(year, artist): rows for year, artist, rows in told.collect()}
+    assert sizes == {(1999, "AR1"): 10} | {(year, artist): 5 for _, year, artist in ROWS[2:]}
+    assert sorted(map(tuple, wh.read("songs").collect()), key=str) == sorted(ROWS * 5, key=str)
+    assert not any("songs/v-" in name for name in told.inputFiles())  # no partition is opened to count it
