@@ -16,17 +16,24 @@ the optimizer: it is broadcast only when its measured size is under the
 session's broadcast threshold, otherwise both sides shuffle on the key and
 adaptive execution splits skewed key partitions (a popular song can carry a
 large share of all plays).
+
+``match_apart`` keeps plays that no song can match out of such a shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.casts import whole_part
+from cadence.session import stored
 
 # Play columns and song columns that form the natural key, in pairs.
 KEY_PAIRS = [("song", "title"), ("artist", "artist_name"), ("length", "duration")]
+#: Bits that tell which keys the songs have: 8 MB, however many songs there are.
+KEY_BITS = 1 << 26
 
 
 def song_keys(songs: DataFrame, name_col: str = "artist_name") -> DataFrame:
@@ -99,3 +106,31 @@ def matched_keys(songs: DataFrame) -> DataFrame:
         .where(F.col("_m_title").isNotNull() & F.col("_m_artist").isNotNull() & F.col("_m_duration").isNotNull())
         .distinct()
     )
+
+
+def _key_bit(title: str, artist: str, length: str) -> Column:
+    """The bit of a natural key, the same for all lengths within a second; null if a part of the key is."""
+    known = F.col(title).isNotNull() & F.col(artist).isNotNull() & F.col(length).isNotNull()
+    return F.when(known, F.pmod(F.xxhash64(title, artist, whole_part(F.col(length)).cast("long")), F.lit(KEY_BITS)))
+
+
+def match_apart(plays: DataFrame, songs: DataFrame, match: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """``match(plays, songs)``, where only plays that may have a song take part.
+
+    Every song sets one bit, and each task gets all bits. A play whose bit is not set
+    has no song and stays where it is, so a log with many unknown songs is not shuffled
+    whole once the songs are too many to broadcast. Plays are read twice.
+    """
+    bit = F.col("_bit")
+    set_bits = songs.select(_key_bit("title", "artist_name", "duration").alias("_bit")).where(bit.isNotNull()).distinct()
+    bits = stored(set_bits.groupBy(F.bitmap_bucket_number(bit).alias("_block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("_bits")
+    ), "song_bits")
+    placed = plays.withColumn("_bit", _key_bit("song", "artist", "length")).withColumn("_block", F.bitmap_bucket_number(bit))
+    place = F.bitmap_bit_position(bit)
+    byte = F.conv(F.hex(F.substr("_bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    told = placed.join(F.broadcast(bits), "_block", "left").withColumn("_may_match", is_set)
+    found = match(told.where("_may_match").select(*plays.columns), songs)
+    no_song = {c: F.lit(None).cast(songs.schema[c].dataType) for c in ("song_id", "artist_id")}
+    return found.unionByName(told.where("not _may_match").select(*plays.columns).withColumns(no_song))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from cadence import schemas
 from cadence.functions.casts import user_id_int
 from cadence.functions.time import epoch_ms_to_ts
-from cadence.operators.matching import first_candidates, match_lookup
+from cadence.operators.matching import first_candidates, match_apart, match_lookup
 from cadence.operators.warehouse import TableSpec, Warehouse
 from cadence.plans.plays import PLAY_PAGE, plays
+from cadence.session import stored
 
 PLAYS_BY_LINE = TableSpec("songplays", schemas.SONGPLAYS_BY_LINE, key=("src_file", "src_line"))
 EVENT_DELIVERIES = TableSpec("event_deliveries", schemas.EVENT_DELIVERIES, key=("event_id", "src_file"))
@@ -21,7 +22,7 @@ EVENT_DELIVERIES = TableSpec("event_deliveries", schemas.EVENT_DELIVERIES, key=(
 
 def store_plays(wh: Warehouse, log: DataFrame, song_feed: DataFrame) -> DataFrame:
     """Store every play of the log with its song, if that has arrived; one row per play."""
-    matched = match_lookup(plays(log), first_candidates(song_feed))
+    matched = match_apart(plays(log), stored(first_candidates(song_feed), "song_lookup"), match_lookup)
     return wh.overwrite(PLAYS_BY_LINE, matched.withColumns({
         "start_time": epoch_ms_to_ts("ts"),
         "session_id": F.col("sessionId"),
@@ -36,10 +37,11 @@ def rematch_songs(wh: Warehouse, late_songs: DataFrame) -> DataFrame:
     Only plays without a song take part in the join. The table is swapped to its
     new version in one step, so a stopped run leaves the old one.
     """
-    stored = wh.read(PLAYS_BY_LINE.name)
-    waiting = stored.where(F.col("song_id").isNull()).drop("song_id", "artist_id")
-    found = match_lookup(waiting, first_candidates(late_songs)).withColumn("rematched", F.col("song_id").isNotNull())
-    return wh.overwrite(PLAYS_BY_LINE, stored.where(F.col("song_id").isNotNull()).unionByName(found))
+    fact = wh.read(PLAYS_BY_LINE.name)
+    waiting = fact.where(F.col("song_id").isNull()).drop("song_id", "artist_id")
+    matched = match_apart(waiting, stored(first_candidates(late_songs), "song_lookup"), match_lookup)
+    found = matched.withColumn("rematched", F.col("song_id").isNotNull())
+    return wh.overwrite(PLAYS_BY_LINE, fact.where(F.col("song_id").isNotNull()).unionByName(found))
 
 
 # Repeated deliveries --------------------------------------------------------------

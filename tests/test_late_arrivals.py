@@ -36,6 +36,25 @@ def test_late_song_fills_only_plays_without_one(spark):
     assert found == [(1, "S5", "A1", False), (2, "S9", "A1", True), (3, None, None, False)]
 
 
+def test_plays_that_no_song_fits_take_no_part_in_the_match(spark, monkeypatch):
+    prepare(spark)
+    compared, match = [], late_arrivals.match_lookup
+
+    def counted(plays, songs):
+        compared.append(sorted(r.src_line for r in plays.select("src_line").collect()))
+        return match(plays, songs)
+
+    monkeypatch.setattr(late_arrivals, "match_lookup", counted)
+    wh = open_warehouse(spark, run_dir(spark, "apart"))
+    others = [play("a", n, n, **{**HEARD, "song": f"U{n}"}) for n in range(3, 40)]
+    log = rows_of(spark, schemas.LOG_FEED, play("a", 1, 1, **HEARD), play("a", 2, 2), *others)
+    late_arrivals.store_plays(wh, log, rows_of(spark, schemas.SONG_FEED, song("S1", 1)))
+    late_arrivals.rematch_songs(wh, rows_of(spark, schemas.SONG_FEED, {**song("S9", 4), "title": "U7"}))
+    assert compared == [[1], [7]]
+    found = {r.src_line: r.song_id for r in wh.read("songplays").collect()}
+    assert found == {n: {1: "S1", 7: "S9"}.get(n) for n in range(1, 40)}
+
+
 def test_event_counts_once_whatever_file_comes_first(spark):
     import datetime
 
