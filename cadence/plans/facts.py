@@ -15,6 +15,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from cadence.functions.keys import session_second_key
 from cadence.functions.time import epoch_ms_to_ts
 from cadence.operators.ids import dense_id, ordered_id
-from cadence.operators.matching import collapse_candidates, match_fanout, match_lookup
+from cadence.operators.matching import collapse_candidates, match_apart, match_fanout, match_lookup
 from cadence.plans.dims import artists_first, songs_first
 from cadence.plans.plays import LOG_ORDER, known_user_plays, plays
 
@@ -76,9 +77,13 @@ def songplays_ids_before_join(log: DataFrame, song_feed: DataFrame) -> DataFrame
     return _with_year_month(matched.select("songplay_id", *_fact_columns(matched, "ms")))
 
 
-def songplays_whole_second(log: DataFrame, song_feed: DataFrame) -> DataFrame:
-    """Plays at whole-second precision, matched on whole seconds of length, MD5-keyed."""
-    matched = match_fanout(plays(log), song_feed, whole_seconds=True)
+def songplays_whole_second(log: DataFrame, song_feed: DataFrame, apart: bool = False) -> DataFrame:
+    """Plays at whole-second precision, matched on whole seconds of length, MD5-keyed.
+
+    With ``apart``, plays that no song fits take no part in the match (see ``match_apart``).
+    """
+    match = partial(match_fanout, whole_seconds=True)
+    matched = match_apart(plays(log), song_feed, match) if apart else match(plays(log), song_feed)
     fact = matched.select(*_fact_columns(matched, "s"))
     return fact.select(session_second_key("session_id", "start_time").alias("songplay_id"), *fact.columns)
 

@@ -191,7 +191,7 @@ def hourly_cycle(
         wh.specs[spec.name] = spec
     loads.load_staging_events(wh, log_feed)
     loads.load_staging_songs(wh, song_feed)
-    fact = wh.append("songplays", facts.songplays_whole_second(log_feed, song_feed))
+    fact = wh.append("songplays", facts.songplays_whole_second(log_feed, song_feed, apart=True))
     tables = hourly_tables(log_feed, song_feed, fact)
     for name in ("users", "songs", "artists", "time"):
         wh.overwrite(name, tables[name])
