@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cadence import schemas
 from cadence.functions.time import epoch_ms_to_ts, hour_start
 from cadence.operators.keyed_table import KeyedTable
-from cadence.operators.matching import collapse_candidates, match_lookup
+from cadence.operators.matching import collapse_candidates, match_apart, match_lookup
 from cadence.operators.warehouse import TableSpec, Warehouse
 from cadence.plans.merges import NAME_COLUMNS, merge_users, user_events
 from cadence.plans.plays import plays
@@ -69,7 +69,7 @@ def song_lookup(song_feed: DataFrame) -> DataFrame:
 
 def stream_songplays(log_stream: DataFrame, lookup: DataFrame) -> DataFrame:
     """Fact rows of the streamed plays, matched against the static lookup."""
-    matched = match_lookup(plays(log_stream), lookup)
+    matched = match_apart(plays(log_stream), lookup, match_lookup)
     return matched.select(
         "src_file",
         "src_line",

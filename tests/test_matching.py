@@ -9,6 +9,7 @@ from cadence.operators.matching import match_apart, match_fanout
 from cadence.operators.warehouse import open_warehouse
 from cadence.plans import facts, jobs
 from cadence.session import prepare, run_dir
+from cadence.streaming import loads
 from tests.test_late_arrivals import HEARD, play, rows_of, song
 
 
@@ -30,6 +31,15 @@ def feeds(spark):
     return rows_of(spark, schemas.LOG_FEED, *log), rows_of(spark, schemas.SONG_FEED, song("S1", 1))
 
 
+def test_streamed_plays_without_a_song_are_not_matched(spark, monkeypatch):
+    prepare(spark)
+    log, songs = feeds(spark)
+    compared = watch(monkeypatch, loads, "match_lookup")
+    found = {r.src_line: r.song_id for r in loads.stream_songplays(log, loads.song_lookup(songs)).collect()}
+    assert compared == [[1]]
+    assert found == {n: "S1" if n == 1 else None for n in range(1, 40)}
+
+
 def test_cycle_matches_only_plays_that_may_have_a_song(spark, monkeypatch):
     prepare(spark)
     log, songs = feeds(spark)
